@@ -326,7 +326,7 @@ def nearest_plane_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 NEAREST_PLANE_IDS_SQL = f"""WITH {NEAREST_LISTS_SQL}
-SELECT kafka_partition, kafka_offset, list_transform(nearestPlanes, p -> p.planeId) AS nearestPlaneIds
+SELECT kafka_partition, kafka_offset, list_transform(nearestPlanes, lambda p: p.planeId) AS nearestPlaneIds
 FROM nearest"""
 
 
