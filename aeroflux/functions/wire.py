@@ -18,8 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A JSON object, optionally padded with JSON white space, possibly spanning lines.
-_OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# JSON white space, which may pad a value on either side.
+_JSON_SPACE = " \t\r\n"
 
 
 def wire_text(value: str = "value") -> Column:
@@ -34,7 +34,8 @@ def object_text(value: str = "value") -> Column:
     here rather than a repaired text.
     """
     text = F.col(value).cast("string")
-    return F.when(F.is_valid_utf8(text) & text.rlike(_OBJECT_TEXT), text)
+    body = F.trim(text, F.lit(_JSON_SPACE))
+    return F.when(F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}"), body)
 
 
 def decode_value(value: str, schema: T.StructType) -> Column:

@@ -30,13 +30,23 @@ from aeroflux.schemas import (
 RECORD_KEYS = ["partition", "offset"]
 
 
+def _decode_once(records: DataFrame, schema: T.StructType, carry: list[str], value: str = "value") -> DataFrame:
+    """``carry`` columns plus ``_object``, the decoded value, parsed exactly once per row.
+
+    The decode is wrapped in a one-row generator.  Without it, Catalyst pushes
+    later filters on the decoded fields below the projection and inlines
+    ``from_json`` into every predicate, parsing each value once per field.
+    """
+    row = F.struct(*[F.col(c) for c in carry], decode_value(value, schema).alias("_object"))
+    return records.select(F.inline(F.array(row)))
+
+
 def decode_records(records: DataFrame, schema: T.StructType, keep: list[str] | None = None,
                    value: str = "value") -> DataFrame:
     """Keep ``keep`` columns and add one column per field of ``schema`` decoded from ``value``."""
     keep = RECORD_KEYS if keep is None else keep
-    decoded = decode_value(value, schema).alias("_decoded")
-    return records.select(*keep, decoded).select(
-        *keep, *[F.col("_decoded")[f.name].alias(f.name) for f in schema.fields])
+    return _decode_once(records, schema, keep, value).select(
+        *keep, *[F.col("_object")[f.name].alias(f.name) for f in schema.fields])
 
 
 def decode_reports(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -70,10 +80,8 @@ def _reason(required: list[str], finite: list[str], value: str = "value") -> Col
 
 def _split(records: DataFrame, schema: T.StructType, required: list[str], finite: list[str],
            keep: list[str], on_reject: str = "route") -> tuple[DataFrame, DataFrame | None]:
-    decoded = records.select(
-        *keep, "value", decode_value("value", schema).alias("_object")
-    ).select(*keep, "value", "_object",
-             *[F.col("_object")[f.name].alias(f.name) for f in schema.fields])
+    decoded = _decode_once(records, schema, keep + ["value"]).select(
+        *keep, "value", "_object", *[F.col("_object")[f.name].alias(f.name) for f in schema.fields])
     tagged = decoded.withColumn("reason", _reason(required, finite))
     if on_reject == "fail":
         return fail_on_rejects(tagged).select(*keep, *[f.name for f in schema.fields]), None

@@ -11,9 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; the scan prunes columns and pushes filters."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; the scan prunes columns and pushes filters.
+
+    A table stored in fewer file splits than the cluster has cores (a small
+    table in one row group) is spread round-robin over ``min_partitions``
+    tasks, by default the session's default parallelism, so the per-row work
+    after the scan (JSON decoding above all) uses every core.  Tables with
+    enough splits are left as they are.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def plane_reports(spark: SparkSession, root: str) -> DataFrame:
