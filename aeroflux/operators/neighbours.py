@@ -125,10 +125,16 @@ def _pair_distance() -> Column:
     return distance(F.col("x"), F.col("y"), F.col("z"), F.col("_cx"), F.col("_cy"), F.col("_cz"))
 
 
-def _whole_bucket(queries: DataFrame, cands: DataFrame, k: int) -> DataFrame:
-    """Brute force inside each bucket: every other-plane candidate of the bucket."""
-    q = queries.select(*POINT)
-    c = _candidates(cands)
+def _whole_bucket(points: DataFrame, k: int) -> DataFrame:
+    """Brute force inside each bucket: every other-plane candidate of the bucket.
+
+    Only buckets of at most ``brute_limit`` points come here, so the points are
+    clustered by bucket once; the self-join, the ranking and the lists then all
+    run inside those partitions without another shuffle.
+    """
+    clustered = points.select(*POINT, "_mult").repartition("_bucket")
+    q = clustered.select(*POINT)
+    c = _candidates(clustered)
     cond = (F.col("_bucket") == F.col("_cbucket")) & (F.col("planeId") != F.col("_cplane"))
     pairs = q.join(c, cond, "left").select(*POINT, "_cplane", "_cmult", _pair_distance().alias("_distance"))
     return _answers(_rank(pairs, POINT, k), POINT, k, None, None, 1.0)
@@ -165,6 +171,16 @@ def _grid_level(queries: DataFrame, cands: DataFrame, level: int, k: int,
     return _answers(_rank(pairs, keys, k), keys, k, covers, edge_here * F.lit(0.5), tolerance)
 
 
+def _any_crowded(reports: DataFrame, width_ms: int, brute_limit: int) -> bool:
+    """Whether some bucket may hold more than ``brute_limit`` distinct points.
+
+    Rows bound distinct points from above, so one map-side combined count per
+    bucket decides it; only then are the grid passes planned.
+    """
+    rows = reports.groupBy(time_bucket("timestamp", width_ms).alias("_bucket")).count()
+    return not rows.filter(F.col("count") > brute_limit).isEmpty()
+
+
 def nearest_by_point(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SECOND_MS,
                      brute_limit: int = BRUTE_LIMIT, tolerance: float = 1.0) -> DataFrame:
     """Nearest-neighbour lists per distinct point: POINT columns and ``nearestPlanes``.
@@ -174,13 +190,13 @@ def nearest_by_point(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SEC
     and lets a lost executor recompute one level only.
     """
     points = distinct_points(reports, width_ms)
+    if not _any_crowded(reports, width_ms, brute_limit):
+        return _whole_bucket(points, k).select(*POINT, "nearestPlanes")
+
     extent = _bucket_extent(points)
     crowded = (F.col("_n") > brute_limit) & F.col("_cell").isNotNull()
     sized = points.join(extent, "_bucket", "inner")
-    whole = sized.filter(~crowded)
-    result = _whole_bucket(whole, whole, k).select(*POINT, "nearestPlanes")
-    if extent.filter(crowded).isEmpty():
-        return result
+    result = _whole_bucket(sized.filter(~crowded), k).select(*POINT, "nearestPlanes")
 
     if not reports.sparkSession.sparkContext.getCheckpointDir():
         raise RuntimeError("searching crowded buckets needs spark.checkpoint.dir to be set")
@@ -206,6 +222,25 @@ def with_nearest(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SECOND_
                          F.coalesce(F.col("nearestPlanes"), empty_neighbours()).alias("nearestPlanes"))
 
 
+def with_stats_and_nearest(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SECOND_MS,
+                           brute_limit: int = BRUTE_LIMIT, tolerance: float = 1.0) -> DataFrame:
+    """Append the velocity statistics of each row's (planeId, bucket) and its neighbour list.
+
+    Both results are keyed by values all copies of a row share: statistics by
+    (bucket, planeId), lists by the distinct point.  They are combined per point
+    and joined back to the rows in a single join.
+    """
+    answers = nearest_by_point(reports, k, width_ms, brute_limit, tolerance)
+    keyed = reports.withColumn("_bucket", time_bucket("timestamp", width_ms))
+    stats = keyed.groupBy("_bucket", "planeId").agg(
+        F.avg("velocity").alias("avgVelocity"), F.max("velocity").alias("maxVelocity"),
+        F.min("velocity").alias("minVelocity"))
+    per_point = answers.join(stats, ["_bucket", "planeId"], "inner")
+    joined = keyed.join(per_point, POINT, "left")
+    return joined.select(*reports.columns, "avgVelocity", "maxVelocity", "minVelocity",
+                         F.coalesce(F.col("nearestPlanes"), empty_neighbours()).alias("nearestPlanes"))
+
+
 def neighbour_ids(pairs: str = "nearestPlanes") -> Column:
     """Id-only view of a neighbour list, in the same order."""
     return F.transform(F.col(pairs), lambda p: p["planeId"])

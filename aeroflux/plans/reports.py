@@ -27,6 +27,7 @@ from aeroflux.operators.neighbours import (
     neighbour_pair_counts as pair_counts,
     pair_distances as all_pairs,
     with_nearest,
+    with_stats_and_nearest,
 )
 from aeroflux.operators.velocity import velocity_summary as summary
 from aeroflux.operators.velocity import with_velocity_stats
@@ -377,11 +378,14 @@ FROM valid JOIN b USING (bucket) GROUP BY ALL"""
 
 
 def enrich(reports: DataFrame, slots: DataFrame, keys: list[str]) -> DataFrame:
-    """The three steps on stored rows: velocity statistics, nearest planes, address."""
+    """The three steps on stored rows: velocity statistics, nearest planes, address.
+
+    Statistics (per plane and second) and neighbour lists (per distinct point)
+    are both keyed by values every copy of a row shares, so they are combined
+    first and joined back to the rows once.
+    """
     v = valid_reports(reports).select(*keys, *REPORT_FIELDS)
-    stats = with_velocity_stats(v)
-    near = with_nearest(stats)
-    return with_country(near, slots)
+    return with_country(with_stats_and_nearest(v), slots)
 
 
 def enrich_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from aeroflux.functions.validity import all_present
 from aeroflux.functions.wire import encode_value, neighbours_to_wire
 from aeroflux.operators import reports as rep
 from aeroflux.operators.lookup import slot_resolver_factory, with_address, with_country
-from aeroflux.operators.neighbours import with_nearest
+from aeroflux.operators.neighbours import with_nearest, with_stats_and_nearest
 from aeroflux.operators.stage_checks import neighbour_list_violations as list_violations
 from aeroflux.operators.stage_checks import velocity_stats_consistency as consistency
 from aeroflux.operators.velocity import with_velocity_stats
@@ -70,8 +70,8 @@ def address_step(records: DataFrame, resolver_factory: Callable[[], object], per
 def all_steps(records: DataFrame, slots: DataFrame, on_reject: str = "route",
               keep: list[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Steps one to three in one plan, the address from the slot table."""
-    stats, rejects = velocity_step(records, on_reject, keep)
-    return with_country(with_nearest(stats), slots), rejects
+    valid, rejects = split_reports(records, keep or RECORD_KEYS, on_reject)
+    return with_country(with_stats_and_nearest(valid), slots), rejects
 
 
 def encode_step_output(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:

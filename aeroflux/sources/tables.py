@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<root>/<name>.parquet``; the scan prunes columns and pushes filters.
 
-    A table stored in fewer file splits than the cluster has cores (a small
-    table in one row group) is spread round-robin over ``min_partitions``
-    tasks, by default the session's default parallelism, so the per-row work
-    after the scan (JSON decoding above all) uses every core.  Tables with
-    enough splits are left as they are.
+    With ``spread``, a table stored in fewer file splits than the session has
+    cores (a small table in one row group) is dealt round-robin over that many
+    tasks, so heavy per-row work after the scan (JSON decoding) uses every
+    core.  Tables with enough splits are left as they are.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
+    if spread:
+        wanted = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < wanted:
+            df = df.repartition(wanted)
     return df
 
 
@@ -32,11 +32,11 @@ def plane_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "report_messages")
+    return read_table(spark, root, "report_messages", spread=True)
 
 
 def stage_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "stage_messages")
+    return read_table(spark, root, "stage_messages", spread=True)
 
 
 def address_slots(spark: SparkSession, root: str) -> DataFrame:
