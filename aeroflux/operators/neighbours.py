@@ -86,32 +86,44 @@ def _usable(edge: Column, axis: Column) -> Column:
     return (edge > 0) & (edge <= axis) & (edge < F.lit(float("inf")))
 
 
-def _rank(pairs: DataFrame, query: list[str], k: int) -> DataFrame:
-    """Keep the (distance, planeId) pairs whose first copy ranks among a query's first k."""
-    grouped = pairs.groupBy(*query, "_distance", "_cplane").agg(F.sum("_cmult").alias("_m"))
+def _rank(pairs: DataFrame, query: list[str], k: int, carry: list[str] | None = None) -> DataFrame:
+    """One row per query: its list of the first k candidates cut, then deduplicated.
+
+    Each candidate row stands for ``_cmult`` copies, so the first k rows in
+    (distance, planeId) order always cover the first k places; a
+    ``row_number() <= k`` filter (which Spark runs as a window group limit)
+    keeps only those.  The cut by multiplicity and the removal of equal pairs
+    then work on at most k rows per query.  ``carry`` columns depend on the
+    query only and ride along.
+    """
+    carry = carry or []
     order = Window.partitionBy(*query).orderBy("_distance", "_cplane")
-    before = F.coalesce(F.sum("_m").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return grouped.withColumn("_before", before).filter(F.col("_before") < k)
-
-
-def _answers(ranked: DataFrame, query: list[str], k: int, covers: Column | None,
-             radius: Column | None, tolerance: float) -> DataFrame:
-    """One row per query: its sorted list and whether the list is final (``_settled``)."""
+    top = pairs.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k)
+    before = F.coalesce(F.sum("_cmult").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    kept = top.withColumn("_before", before).filter(F.col("_before") < k)
     has = F.col("_cplane").isNotNull()
-    agg = ranked.groupBy(*query).agg(
-        F.array_sort(F.collect_list(F.when(has, F.struct(
-            F.col("_distance").alias("distance"), F.col("_cplane").alias("planeId"))))).alias("nearestPlanes"),
-        F.max(F.when(has, F.col("_before") + F.col("_m"))).alias("_seen"),
+    return kept.groupBy(*query).agg(
+        F.array_sort(F.array_distinct(F.collect_list(F.when(has, F.struct(
+            F.col("_distance").alias("distance"), F.col("_cplane").alias("planeId")))))).alias("nearestPlanes"),
+        F.max(F.when(has, F.col("_before") + F.col("_cmult"))).alias("_seen"),
         F.max(F.when(has, F.col("_distance"))).alias("_kth"),
-        F.count(F.when(has, F.lit(1))).alias("_pairs"))
-    if covers is None:
-        return agg.withColumn("_settled", F.lit(True))
+        *[F.first(c).alias(c) for c in carry]
+    ).withColumn("_pairs", F.size("nearestPlanes"))
+
+
+def _settled(k: int, radius: Column, covers: Column, tolerance: float) -> Column:
+    """A list is final when its k-th candidate lies strictly inside the searched radius.
+
+    With ``tolerance`` > 1, k distinct pairs within ``tolerance`` times the
+    radius also settle it: no unseen candidate can then be nearer than a
+    listed one by more than that factor.
+    """
     full = F.coalesce(F.col("_seen") >= k, F.lit(False))
     inside = full & (F.col("_kth") < radius * F.lit(_RADIUS_MARGIN))
     if tolerance > 1.0:
         near = (F.col("_pairs") >= k) & (F.col("_kth") < radius * F.lit(tolerance * _RADIUS_MARGIN))
         inside = inside | near
-    return agg.withColumn("_settled", covers | inside)
+    return covers | inside
 
 
 def _candidates(points: DataFrame, cells: list[Column] | None = None) -> DataFrame:
@@ -137,7 +149,7 @@ def _whole_bucket(points: DataFrame, k: int) -> DataFrame:
     c = _candidates(clustered)
     cond = (F.col("_bucket") == F.col("_cbucket")) & (F.col("planeId") != F.col("_cplane"))
     pairs = q.join(c, cond, "left").select(*POINT, "_cplane", "_cmult", _pair_distance().alias("_distance"))
-    return _answers(_rank(pairs, POINT, k), POINT, k, None, None, 1.0)
+    return _rank(pairs, POINT, k)
 
 
 GRID = ["_x0", "_y0", "_z0", "_extent", "_cell"]
@@ -146,10 +158,17 @@ _AXES = [("x", "_x0", "_i"), ("y", "_y0", "_j"), ("z", "_z0", "_l")]
 
 def _grid_level(queries: DataFrame, cands: DataFrame, level: int, k: int,
                 tolerance: float) -> DataFrame:
-    """One grid pass with cells ``2**level`` times the bucket's base edge."""
+    """One grid pass with cells ``2**level`` times the bucket's base edge.
+
+    Both sides are hash-partitioned by (bucket, cell) once; the join, the
+    ranking and the per-query lists then run inside those partitions, because
+    a query meets all of its candidates in its own cell.
+    """
     edge = F.col("_cell") * F.lit(2.0 ** level)
+    cell_keys = ["_bucket", "_i", "_j", "_l"]
     q = queries.select(*POINT, *GRID, *[
         F.floor((F.col(axis) - F.col(origin)) / edge).alias(cell) for axis, origin, cell in _AXES])
+    q = q.repartition(*cell_keys)
     # Besides its own cell, a candidate serves the neighbouring cell on the side
     # it is nearer to, so it meets every query within half a cell of it in that
     # query's own cell.  Copies per candidate: 2 per axis, 8 in all.
@@ -159,16 +178,17 @@ def _grid_level(queries: DataFrame, cands: DataFrame, level: int, k: int,
         home = F.floor(position)
         side = F.when(position - home < 0.5, F.lit(-1)).otherwise(F.lit(1))
         placed = placed.withColumn(cell, F.explode(F.array(home, home + side)))
-    c = _candidates(placed, [F.col(cell).alias(f"_c{cell}") for _, _, cell in _AXES])
+    c = _candidates(placed.repartition(*cell_keys),
+                    [F.col(cell).alias(f"_c{cell}") for _, _, cell in _AXES])
     cond = ((F.col("_bucket") == F.col("_cbucket")) & (F.col("_i") == F.col("_c_i"))
             & (F.col("_j") == F.col("_c_j")) & (F.col("_l") == F.col("_c_l"))
             & (F.col("planeId") != F.col("_cplane")))
-    keys = POINT + GRID
-    pairs = q.join(c, cond, "left").select(*keys, "_cplane", "_cmult", _pair_distance().alias("_distance"))
-    edge_here = F.col("_cell") * F.lit(2.0 ** level)
+    keys = POINT + ["_i", "_j", "_l"]
+    pairs = q.join(c, cond, "left").select(*keys, *GRID, "_cplane", "_cmult", _pair_distance().alias("_distance"))
+    found = _rank(pairs, keys, k, GRID)
     # Once a cell is wider than the bucket's box, every point shares one cell.
-    covers = edge_here > F.col("_extent")
-    return _answers(_rank(pairs, keys, k), keys, k, covers, edge_here * F.lit(0.5), tolerance)
+    covers = edge > F.col("_extent")
+    return found.withColumn("_settled", _settled(k, edge * F.lit(0.5), covers, tolerance))
 
 
 def _any_crowded(reports: DataFrame, width_ms: int, brute_limit: int) -> bool:
