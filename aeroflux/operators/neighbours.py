@@ -41,6 +41,8 @@ POINT = ["_bucket", "planeId", "x", "y", "z"]
 DEFAULT_K = 5
 BRUTE_LIMIT = 512
 POINTS_PER_CELL = 16
+# Points of one plane in one grid cell above which they are paired apart.
+HEAVY_GROUP = 64
 # Shrinks the searched radius so that rounding in the cell arithmetic can
 # never settle a query whose true neighbour sits exactly on a cell edge.
 _RADIUS_MARGIN = 1.0 - 1e-9
@@ -97,7 +99,8 @@ def _rank(pairs: DataFrame, query: list[str], k: int, carry: list[str] | None =
     query only and ride along.
     """
     carry = carry or []
-    order = Window.partitionBy(*query).orderBy("_distance", "_cplane")
+    order = Window.partitionBy(*query).orderBy(F.col("_distance").asc_nulls_last(),
+                                               F.col("_cplane").asc_nulls_last())
     top = pairs.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k)
     before = F.coalesce(F.sum("_cmult").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     kept = top.withColumn("_before", before).filter(F.col("_before") < k)
@@ -111,6 +114,13 @@ def _rank(pairs: DataFrame, query: list[str], k: int, carry: list[str] | None =
     ).withColumn("_pairs", F.size("nearestPlanes"))
 
 
+def _first_rows(pairs: DataFrame, query: list[str], k: int) -> DataFrame:
+    """The first k candidate rows of each query in (distance, planeId) order, as rows."""
+    order = Window.partitionBy(*query).orderBy(F.col("_distance").asc_nulls_last(),
+                                               F.col("_cplane").asc_nulls_last())
+    return pairs.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k).drop("_rn")
+
+
 def _settled(k: int, radius: Column, covers: Column, tolerance: float) -> Column:
     """A list is final when its k-th candidate lies strictly inside the searched radius.
 
@@ -156,35 +166,73 @@ GRID = ["_x0", "_y0", "_z0", "_extent", "_cell"]
 _AXES = [("x", "_x0", "_i"), ("y", "_y0", "_j"), ("z", "_z0", "_l")]
 
 
-def _grid_level(queries: DataFrame, cands: DataFrame, level: int, k: int,
-                tolerance: float) -> DataFrame:
-    """One grid pass with cells ``2**level`` times the bucket's base edge.
+CELL_KEYS = ["_bucket", "_i", "_j", "_l"]
+
+
+def _edge(level: int) -> Column:
+    return F.col("_cell") * F.lit(2.0 ** level)
 
-    Both sides are hash-partitioned by (bucket, cell) once; the join, the
-    ranking and the per-query lists then run inside those partitions, because
-    a query meets all of its candidates in its own cell.
+
+def _place(cands: DataFrame, level: int, heavy: int = HEAVY_GROUP) -> DataFrame:
+    """Candidates copied into the cells they serve at ``level``, clustered by cell.
+
+    Besides its own cell, a candidate serves the neighbouring cell on the side
+    it is nearer to, so it meets every query within half a cell of it in that
+    query's own cell: 2 cells per axis, 8 in all.  ``_heavy`` marks the points
+    of a plane that has more than ``heavy`` of them in one cell.
     """
-    edge = F.col("_cell") * F.lit(2.0 ** level)
-    cell_keys = ["_bucket", "_i", "_j", "_l"]
-    q = queries.select(*POINT, *GRID, *[
-        F.floor((F.col(axis) - F.col(origin)) / edge).alias(cell) for axis, origin, cell in _AXES])
-    q = q.repartition(*cell_keys)
-    # Besides its own cell, a candidate serves the neighbouring cell on the side
-    # it is nearer to, so it meets every query within half a cell of it in that
-    # query's own cell.  Copies per candidate: 2 per axis, 8 in all.
+    edge = _edge(level)
     placed = cands.select(*POINT, "_mult", *GRID)
     for axis, origin, cell in _AXES:
         position = (F.col(axis) - F.col(origin)) / edge
         home = F.floor(position)
         side = F.when(position - home < 0.5, F.lit(-1)).otherwise(F.lit(1))
         placed = placed.withColumn(cell, F.explode(F.array(home, home + side)))
-    c = _candidates(placed.repartition(*cell_keys),
-                    [F.col(cell).alias(f"_c{cell}") for _, _, cell in _AXES])
-    cond = ((F.col("_bucket") == F.col("_cbucket")) & (F.col("_i") == F.col("_c_i"))
-            & (F.col("_j") == F.col("_c_j")) & (F.col("_l") == F.col("_c_l"))
-            & (F.col("planeId") != F.col("_cplane")))
+    group = Window.partitionBy(*CELL_KEYS, "planeId")
+    return (placed.repartition(*CELL_KEYS)
+            .withColumn("_heavy", F.count(F.lit(1)).over(group) > F.lit(heavy)))
+
+
+def _grid_level(queries: DataFrame, placed: DataFrame, level: int, k: int,
+                tolerance: float, has_heavy: bool) -> DataFrame:
+    """One grid pass with cells ``2**level`` times the bucket's base edge.
+
+    Queries are hash-partitioned by (bucket, cell) like the placed candidates;
+    the join, the ranking and the per-query lists then run inside those
+    partitions, because a query meets all of its candidates in its own cell.
+
+    A plane with many points in one cell (a transmitter flooding one spot)
+    would pair its own points against each other only to drop the pairs.  Its
+    points are held apart: queries of other planes meet them through an
+    equi-join on (cell, plane) that skips the query's own plane, so no
+    same-plane pair of a heavy group is ever formed.
+    """
+    edge = _edge(level)
+    q = queries.select(*POINT, *GRID, *[
+        F.floor((F.col(axis) - F.col(origin)) / edge).alias(cell) for axis, origin, cell in _AXES])
+    q = q.repartition(*CELL_KEYS)
+    cells = [F.col(cell).alias(f"_c{cell}") for _, _, cell in _AXES]
+    light = _candidates(placed.filter(~F.col("_heavy")) if has_heavy else placed, cells)
+    same_cell = ((F.col("_bucket") == F.col("_cbucket")) & (F.col("_i") == F.col("_c_i"))
+                 & (F.col("_j") == F.col("_c_j")) & (F.col("_l") == F.col("_c_l")))
     keys = POINT + ["_i", "_j", "_l"]
-    pairs = q.join(c, cond, "left").select(*keys, *GRID, "_cplane", "_cmult", _pair_distance().alias("_distance"))
+    out = [*keys, *GRID, "_cplane", "_cmult", _pair_distance().alias("_distance")]
+    pairs = q.join(light, same_cell & (F.col("planeId") != F.col("_cplane")), "left").select(*out)
+
+    if has_heavy:
+        heavy_points = placed.filter(F.col("_heavy"))
+        groups = heavy_points.select(*[F.col(c).alias(f"_g{c}") for c in CELL_KEYS],
+                                     F.col("planeId").alias("_gplane")).distinct()
+        in_group = ((F.col("_bucket") == F.col("_g_bucket")) & (F.col("_i") == F.col("_g_i"))
+                    & (F.col("_j") == F.col("_g_j")) & (F.col("_l") == F.col("_g_l"))
+                    & (F.col("planeId") != F.col("_gplane")))
+        visits = q.join(groups, in_group, "inner")
+        members = _candidates(heavy_points, cells)
+        heavy_pairs = visits.join(members, same_cell & (F.col("_gplane") == F.col("_cplane"))).select(*out)
+        # Each pair set keeps its first k rows per query where it was formed;
+        # only those few rows per query move to be merged into one list.
+        pairs = _first_rows(pairs, keys, k).unionByName(_first_rows(heavy_pairs, keys, k))
+
     found = _rank(pairs, keys, k, GRID)
     # Once a cell is wider than the bucket's box, every point shares one cell.
     covers = edge > F.col("_extent")
@@ -224,7 +272,10 @@ def nearest_by_point(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SEC
     queries = grid
     level = 0
     while True:
-        found = _grid_level(queries, grid, level, k, tolerance).checkpoint(eager=True)
+        placed = _place(grid, level).persist()
+        has_heavy = not placed.filter(F.col("_heavy")).isEmpty()
+        found = _grid_level(queries, placed, level, k, tolerance, has_heavy).checkpoint(eager=True)
+        placed.unpersist()
         result = result.unionByName(found.filter("_settled").select(*POINT, "nearestPlanes"))
         queries = found.filter(~F.col("_settled")).select(*POINT, *GRID)
         if queries.isEmpty():
