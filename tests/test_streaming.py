@@ -15,9 +15,10 @@ from aeroflux.streaming import jobs
 
 T0 = 1704067200000
 NOW = {"availableNow": True}
+# A slot table made up for the test.
 COUNTRIES = ["Aldmere", "Brisa Vale", "Corvanne", "Dunholt", "Østerlund", "Fennick Reach", "Çamlıova"]
 
-# Files of one replay: (planeId, offset from T0 in ms, velocity) per record.
+# Files of one replay, made up for the test: (planeId, offset from T0 in ms, velocity) per record.
 FILES = [
     [(1, 100, 100.0), (1, 200, 200.0), (2, 300, 50.0)],
     [(1, 900, 600.0), (2, 1100, 10.0)],
