@@ -24,7 +24,7 @@ from aeroflux.operators.neighbours import with_nearest, with_stats_and_nearest
 from aeroflux.operators.stage_checks import neighbour_list_violations as list_violations
 from aeroflux.operators.stage_checks import velocity_stats_consistency as consistency
 from aeroflux.operators.velocity import with_velocity_stats
-from aeroflux.schemas import BASE_FIELDS
+from aeroflux.schemas import BASE_FIELDS, STAT_FIELDS as STATS
 from aeroflux.session import work_folder
 from aeroflux.sources.messages import (
     RECORD_KEYS,
@@ -164,6 +164,40 @@ def velocity_stats_consistency(spark: SparkSession, root: str) -> DataFrame:
     return consistency(valid)
 
 
+def stage_stats_recomputed(spark: SparkSession, root: str) -> DataFrame:
+    """Velocity-enriched records with their written statistics next to recomputed ones.
+
+    The statistics are recomputed from the bound records of the same topic,
+    plane and second, so a record whose producer grouped differently (or
+    lost rows) shows ``matches = false``.  Means compare within 1e-9 relative.
+    """
+    valid, _ = split_velocity_records(velocity_topic(stage_messages(spark, root)))
+    written = valid.select(*RECORD_KEYS, "planeId", "timestamp", "velocity",
+                           *[F.col(c).alias(f"written_{c}") for c in STATS])
+    again = with_velocity_stats(written)
+    close = (F.abs(F.col("avgVelocity") - F.col("written_avgVelocity"))
+             <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col("avgVelocity"))))
+    same = close & (F.col("maxVelocity") == F.col("written_maxVelocity")) & (
+        F.col("minVelocity") == F.col("written_minVelocity"))
+    return again.withColumn("matches", same)
+
+
+def neighbour_list_recomputed(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbour-enriched records with their written list next to one recomputed from the records.
+
+    The list is recomputed among the bound records of the topic (same second,
+    other planes, five nearest, equal pairs dropped); ``matches`` tells whether
+    the producer wrote the same pairs in the same order.
+    """
+    valid, _ = split_neighbour_records(neighbour_topic(stage_messages(spark, root)))
+    written = valid.select(*RECORD_KEYS, "planeId", "x", "y", "z", "timestamp",
+                           F.col("nearestPlanes").alias("written_nearestPlanes"))
+    again = with_nearest(written)
+    same = F.coalesce(F.col("nearestPlanes") == F.col("written_nearestPlanes"), F.lit(False))
+    return again.select(*RECORD_KEYS, "planeId", "timestamp", "written_nearestPlanes", "nearestPlanes",
+                        same.alias("matches"))
+
+
 def partition_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: records, distinct offsets, offset range and gaps."""
     return rep.partition_offset_ranges(report_messages(spark, root))

@@ -216,3 +216,36 @@ def test_report_ingest_is_idempotent(spark, folder, tmp_path):
     assert stored.count() == len(keys) == first["stored"]
     assert stored.select("topic", "partition", "offset").distinct().count() == len(keys)
     assert math.isclose(spark.read.parquet(quarantine).count(), first["quarantined"])
+
+
+def test_stage_stats_recomputed(spark, folder):
+    rows = []
+    for r in _stage(folder, "plane_data_with_velocities"):
+        d = brute.decode(r["value"], brute.BASE)
+        if brute.binds(d, brute.BASE):
+            rows.append({"partition": r["partition"], "offset": r["offset"], **d})
+    stats = brute.velocity_stats(rows)
+    got = steps.stage_stats_recomputed(spark, folder).collect()
+    assert len(got) == len(rows)
+    for g in got:
+        avg, top, low = stats[(g.planeId, brute.bucket(g.timestamp))]
+        assert (g.maxVelocity, g.minVelocity) == (top, low)
+        assert math.isclose(g.avgVelocity, avg, rel_tol=1e-9)
+        same = (math.isclose(g.written_avgVelocity, avg, rel_tol=1e-9, abs_tol=1e-9)
+                and g.written_maxVelocity == top and g.written_minVelocity == low)
+        assert g.matches == same
+
+
+def test_neighbour_list_recomputed(spark, folder):
+    rows = []
+    for r in _stage(folder, "plane_data_with_addresses"):
+        d = brute.decode(r["value"], brute.BASE)
+        if brute.binds(d, brute.BASE):
+            rows.append({"partition": r["partition"], "offset": r["offset"], **d,
+                         "written": brute.wire_pairs(r["value"])})
+    near = brute.nearest(rows)
+    want = Counter((r["partition"], r["offset"], tuple(n), r["written"] is not None and r["written"] == n)
+                   for r, n in zip(rows, near))
+    got = Counter((g.partition, g.offset, tuple((p.distance, p.planeId) for p in g.nearestPlanes), g.matches)
+                  for g in steps.neighbour_list_recomputed(spark, folder).collect())
+    assert got == want
