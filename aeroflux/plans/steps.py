@@ -36,7 +36,7 @@ from aeroflux.sources.messages import (
     split_velocity_records,
     velocity_topic,
 )
-from aeroflux.sources.sinks import merge_new_records
+from aeroflux.sources.sinks import merge_new_records, read_if_exists
 from aeroflux.sources.tables import address_slots, report_messages, stage_messages
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -220,14 +220,23 @@ def ingest_reports(records: DataFrame, table: str, quarantine: str) -> dict[str,
     """Merge raw position records into a reports table and a quarantine table.
 
     Both tables are keyed by (topic, partition, offset): a replayed record adds
-    nothing, while equal payloads under different offsets stay separate.
-    Returns how many records each table gained.
+    nothing, while equal payloads under different offsets stay separate.  Both
+    tables are partitioned by (topic, partition), and a merge only reads the
+    stored offsets inside the incoming offset range of each queue partition.
+    Returns the number of records each table holds afterwards.
     """
     arrived = records.withColumnRenamed("timestamp", "arrival")
     valid, rejects = split_reports(arrived, RECORD_ID + ["arrival"])
-    added = merge_new_records(valid.select(*INGEST_COLUMNS), table, RECORD_ID)
-    held = merge_new_records(rejects, quarantine, RECORD_ID)
-    return {"stored": added.count(), "quarantined": held.count()}
+    spans = records.select(*RECORD_ID)
+    merge_new_records(valid.select(*INGEST_COLUMNS), table, RECORD_ID, position="offset", spans=spans)
+    merge_new_records(rejects, quarantine, RECORD_ID, position="offset", spans=spans)
+    spark = records.sparkSession
+    return {"stored": _rows(spark, table), "quarantined": _rows(spark, quarantine)}
+
+
+def _rows(spark: SparkSession, path: str) -> int:
+    stored = read_if_exists(spark, path)
+    return 0 if stored is None else stored.count()
 
 
 def report_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -184,7 +184,11 @@ def ingest_stream(spark: SparkSession, topics: Topics, checkpoint: str, table: s
     records = read_topic(spark, topics, source_topic, "earliest", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ingest_reports(batch, table, quarantine)
+        batch.persist()
+        try:
+            ingest_reports(batch, table, quarantine)
+        finally:
+            batch.unpersist()
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
