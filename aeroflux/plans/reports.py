@@ -413,14 +413,14 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     return enrich_reports(spark, root).limit(10)
 
 
-def archive_by_day(enriched: DataFrame, path: str) -> DataFrame:
+def archive_by_day(enriched: DataFrame, path: str, days: DataFrame) -> DataFrame:
     """Store enriched rows partitioned by UTC event day, replacing only the days written.
 
-    Returns the rows per day as stored, read back from the days just written.
+    ``days`` lists the days the rows fall on (one column ``day``), computed
+    from a cheap source so the enrichment runs once, for the write.  Returns
+    the rows per day as stored, read back from those days only.
     """
-    dated = enriched.withColumn("day", utc_day("timestamp"))
-    days = dated.select("day").distinct().checkpoint(eager=True)
-    overwrite_partitions(dated, path, ["day"])
+    overwrite_partitions(enriched.withColumn("day", utc_day("timestamp")), path, ["day"])
     stored = enriched.sparkSession.read.parquet(path)
     return stored.join(days, "day", "left_semi").groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -428,7 +428,8 @@ def archive_by_day(enriched: DataFrame, path: str) -> DataFrame:
 def enriched_archive_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Write the enriched reports day by day into a fresh archive and count rows per day."""
     path = work_folder(spark, "archive")
-    return archive_by_day(enrich_reports(spark, root), path)
+    days = _valid(spark, root).select(utc_day("timestamp").alias("day")).distinct()
+    return archive_by_day(enrich_reports(spark, root), path, days)
 
 
 ENRICHED_ARCHIVE_BY_DAY_SQL = f"""WITH {VALID_REPORTS_SQL}

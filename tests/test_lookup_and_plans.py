@@ -160,3 +160,22 @@ def test_row_counts_are_kept(spark, root):
     assert reports.enrich_reports(spark, root).count() == valid
     assert reports.velocity_stats_1s(spark, root).filter(
         ~((F.col("minVelocity") <= F.col("velocity")) & (F.col("velocity") <= F.col("maxVelocity")))).isEmpty()
+
+
+def test_archive_rerun_replaces_only_the_days_it_writes(spark, small_root, tmp_path):
+    import datetime as dt
+
+    from aeroflux.functions.time import utc_day
+
+    path = str(tmp_path / "archive")
+    enriched = reports.enrich_reports(spark, small_root)
+    days = reports._valid(spark, small_root).select(utc_day("timestamp").alias("day")).distinct()
+    first = {r.day: r.rows for r in reports.archive_by_day(enriched, path, days).collect()}
+    # A day the run does not write, made up for the test, must survive the rerun.
+    other = enriched.limit(1).withColumn("timestamp", F.lit(-86_400_000 * 400).cast("long"))
+    other.withColumn("day", utc_day("timestamp")).write.mode("append").partitionBy("day").parquet(path)
+    again = {r.day: r.rows for r in reports.archive_by_day(enriched, path, days).collect()}
+    assert again == first and sum(first.values()) == enriched.count()
+    stored = spark.read.parquet(path)
+    assert stored.filter(F.col("day") == F.lit(dt.date(1968, 11, 27))).count() == 1
+    assert stored.count() == sum(first.values()) + 1
