@@ -272,7 +272,9 @@ def nearest_by_point(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SEC
     queries = grid
     level = 0
     while True:
-        placed = _place(grid, level).persist()
+        # Only buckets that still have open queries need their candidates placed.
+        live = grid if level == 0 else grid.join(queries.select("_bucket").distinct(), "_bucket", "left_semi")
+        placed = _place(live, level).persist()
         has_heavy = not placed.filter(F.col("_heavy")).isEmpty()
         found = _grid_level(queries, placed, level, k, tolerance, has_heavy).checkpoint(eager=True)
         placed.unpersist()
