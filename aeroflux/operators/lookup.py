@@ -156,7 +156,9 @@ def with_address(df: DataFrame, resolver_factory: Callable[[], object], per_row:
     Every row is looked up, whatever its coordinates; the resolver decides.
     Without ``per_row`` each batch asks once per distinct (x, y).
     """
-    return df.withColumn(name, _address_udf(resolver_factory, per_row)(F.col("x"), F.col("y")))
+    # Marked nondeterministic so Catalyst never repeats or reorders calls to the service.
+    lookup = _address_udf(resolver_factory, per_row).asNondeterministic()
+    return df.withColumn(name, lookup(F.col("x"), F.col("y")))
 
 
 __all__ = ["HttpGeocoder", "SlotResolver", "country_table", "lookup_failures", "slot_resolver_factory",

@@ -120,6 +120,11 @@ def write_records(encoded: DataFrame, topics: Topics, topic: str, batch: str) ->
     as_records(encoded, topic).write.mode("overwrite").parquet(f"{topics.path(topic)}/{batch}")
 
 
+def publish_json_lines(rows_with_value: DataFrame, path: str) -> None:
+    """Write the JSON values as a JSON-lines folder, one value per line."""
+    rows_with_value.select(F.col("value").cast("string").alias("value")).write.mode("overwrite").text(path)
+
+
 def publish(rows_with_value: DataFrame, topics: Topics, topic: str) -> None:
     """Publish a table of JSON values (with partition and offset) to a topic in one batch."""
     write_records(rows_with_value, topics, topic, f"published-{uuid.uuid4().hex[:12]}")

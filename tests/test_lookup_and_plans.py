@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import Counter
 import os
 import uuid
 
@@ -179,3 +180,44 @@ def test_archive_rerun_replaces_only_the_days_it_writes(spark, small_root, tmp_p
     stored = spark.read.parquet(path)
     assert stored.filter(F.col("day") == F.lit(dt.date(1968, 11, 27))).count() == 1
     assert stored.count() == sum(first.values()) + 1
+
+
+def test_geocode_requests_read_back_exactly(spark, root):
+    from urllib.parse import parse_qs, urlsplit
+
+    from aeroflux.sources.tables import plane_reports
+
+    rows = reports.conform_reports(spark, root).select("kafka_partition", "kafka_offset", "x", "y").collect()
+    wanted = Counter((r.kafka_partition, r.kafka_offset, r.x, r.y) for r in rows)
+    got = Counter()
+    for r in reports.geocode_requests(spark, root).collect():
+        parts = urlsplit(r.request)
+        assert parts.path == "/geocode"
+        query = parse_qs(parts.query)
+        got[(r.kafka_partition, r.kafka_offset, float(query["latitude"][0]), float(query["longitude"][0]))] += 1
+    assert got == wanted and plane_reports(spark, root).count() >= sum(got.values())
+
+
+def test_json_roundtrip_is_bit_exact(spark, root):
+    # Spark writes a double as text that reads back to the same bits (-0.0 included),
+    # so comparing the text forms compares the bits.
+    def as_text(df):
+        return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+    original = as_text(reports.conform_reports(spark, root))
+    back = as_text(reports.json_roundtrip(spark, root))
+    assert original.exceptAll(back).isEmpty() and back.exceptAll(original).isEmpty()
+
+
+def test_published_values_are_json_lines(spark, root, tmp_path):
+    import json
+
+    from aeroflux.sources.transport import publish_json_lines
+
+    path = str(tmp_path / "plane_data")
+    publish_json_lines(reports.publish_reports(spark, root), path)
+    lines = spark.read.text(path).collect()
+    assert len(lines) == reports.conform_reports(spark, root).count()
+    first = json.loads(lines[0].value)
+    assert sorted(first) == ["planeId", "timestamp", "velocity", "x", "y", "z"]
+    assert isinstance(first["planeId"], int) and isinstance(first["timestamp"], int)
