@@ -116,3 +116,33 @@ def test_result_does_not_depend_on_partitioning(spark, root):
     b = with_nearest(reports._positions(spark, root).repartition(3, "kafka_offset")).select(
         "kafka_partition", "kafka_offset", "planeId", "timestamp", "nearestPlanes")
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_synthetic_reports_are_deterministic_and_in_range(spark):
+    from aeroflux.sources.synthetic import synthetic_reports
+
+    a = synthetic_reports(spark, 5000, planes=10, seed=3, partitions=4)
+    b = synthetic_reports(spark, 5000, planes=10, seed=3, partitions=7)
+    assert a.exceptAll(b).isEmpty() and a.count() == 5000
+    bounds = a.agg(F.min("planeId"), F.max("planeId"), F.min("x"), F.max("x"), F.min("velocity"),
+                   F.max("velocity"), F.countDistinct("timestamp")).first()
+    assert bounds[0] >= 0 and bounds[1] <= 9 and 0 <= bounds[2] and bounds[3] < 1
+    assert 0 <= bounds[4] and bounds[5] <= 899 and bounds[6] == 5000
+    # Ten planes in 50 seconds: every report has neighbours, found exactly by grid and brute force.
+    grid = with_nearest(a, brute_limit=8).select("eventId", "nearestPlanes")
+    exact = with_nearest(a).select("eventId", "nearestPlanes")
+    assert grid.exceptAll(exact).isEmpty() and exact.exceptAll(grid).isEmpty()
+
+
+def test_synthetic_stream_produces_reports(spark, tmp_path):
+    from aeroflux.sources.synthetic import synthetic_stream
+
+    query = (synthetic_stream(spark, 50).writeStream.format("parquet")
+             .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(processingTime="1 second").start())
+    try:
+        query.awaitTermination(6)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(str(tmp_path / "out"))
+    assert set(rows.columns) == {"eventId", "planeId", "x", "y", "z", "timestamp", "velocity"}
