@@ -11,7 +11,7 @@ Kafka needs the ``spark-sql-kafka`` connector on the cluster's classpath.
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -56,13 +56,13 @@ def ensure_topic(spark: SparkSession, topics: Topics, topic: str) -> None:
     spark.createDataFrame([], WIRE_RECORD_SCHEMA).write.mode("append").parquet(topics.path(topic))
 
 
-def _start_time(spark: SparkSession, marker: str) -> dt.datetime:
-    """When a "latest" consumer first started, kept beside its checkpoint for restarts."""
+def _start_time(spark: SparkSession, marker: str) -> int:
+    """When a "latest" consumer first started (epoch microseconds), kept beside its checkpoint."""
     stored = read_if_exists(spark, marker)
     if stored is not None:
-        return stored.first()["start"]
-    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(start,)], "start timestamp_ntz").write.parquet(marker)
+        return stored.first()["start_us"]
+    start = time.time_ns() // 1000
+    spark.createDataFrame([(start,)], "start_us long").write.parquet(marker)
     return start
 
 
@@ -90,7 +90,7 @@ def read_topic(spark: SparkSession, topics: Topics, topic: str, starting: str =
         if not start_marker:
             raise ValueError("a folder topic read from the latest position needs a start_marker path")
         start = _start_time(spark, start_marker)
-        written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        written = F.unix_micros(F.col("_metadata.file_modification_time"))
         records = records.filter(written > F.lit(start))
     return records.select(*RECORD_COLUMNS)
 
