@@ -152,3 +152,29 @@ def _stage_neighbours(spark, topics, files, first, future=False):
             for name in os.listdir(folder):
                 t = os.path.getmtime(os.path.join(folder, name)) + 5
                 os.utime(os.path.join(folder, name), (t, t))
+
+
+def test_published_reports_feed_step_one(spark, tmp_path, small_root):
+    from aeroflux.plans import reports
+    from aeroflux.sources.transport import publish
+
+    topics = Topics(folder=str(tmp_path / "topics"))
+    published = reports.publish_reports(spark, small_root).withColumnsRenamed(
+        {"kafka_partition": "partition", "kafka_offset": "offset"})
+    publish(published, topics, TOPIC_REPORTS)
+    jobs.velocity_stream(spark, topics, str(tmp_path / "ckpt"), trigger=NOW).awaitTermination()
+    out = spark.read.option("recursiveFileLookup", "true").parquet(topics.path(TOPIC_VELOCITIES))
+    assert out.count() == reports.conform_reports(spark, small_root).count()
+    batch = reports.velocity_stats_1s(spark, small_root).select("planeId", "timestamp", "velocity", "avgVelocity")
+    streamed = decode_velocity_records(out).select("planeId", "timestamp", "velocity", "avgVelocity")
+    assert batch.exceptAll(streamed).isEmpty() and streamed.exceptAll(batch).isEmpty()
+
+
+def test_console_preview_runs(spark, tmp_path):
+    topics = Topics(folder=str(tmp_path / "topics"))
+    _stage_neighbours(spark, topics, [[(1, 100, 100.0), (2, 200, 50.0)]], 0)
+    query = jobs.preview_stream(spark, topics, str(tmp_path / "ckpt"), lambda: SlotResolver(COUNTRIES),
+                                trigger=NOW)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert query.lastProgress["numInputRows"] == 2
