@@ -7,6 +7,9 @@ which one they run on.  The folder form keeps each record's partition and
 offset from the record it was derived from; Kafka assigns its own.
 
 Kafka needs the ``spark-sql-kafka`` connector on the cluster's classpath.
+A folder topic is read by Spark's file stream source, which processes files
+in modification-time order and, after its first batch, ignores files more
+than its ``maxFileAge`` (a week by default) older than the newest one seen.
 """
 
 from __future__ import annotations

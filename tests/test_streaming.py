@@ -29,8 +29,8 @@ FILES = [
 ]
 
 
-def _stage(spark, topics: Topics, topic: str, files) -> None:
-    """Write each file of records as its own folder, with file times one second apart."""
+def _stage(spark, topics: Topics, topic: str, files, set_times: bool = True) -> None:
+    """Write each file of records as its own folder; by default with file times one second apart."""
     offset = 0
     for i, records in enumerate(files):
         rows = []
@@ -42,8 +42,9 @@ def _stage(spark, topics: Topics, topic: str, files) -> None:
         folder = f"{topics.path(topic)}/file-{i:02d}"
         (spark.createDataFrame(rows, WIRE_RECORD_SCHEMA)
          .withColumn("timestamp", F.current_timestamp()).coalesce(1).write.parquet(folder))
-        for name in os.listdir(folder):
-            os.utime(os.path.join(folder, name), (1_700_000_000 + i, 1_700_000_000 + i))
+        if set_times:
+            for name in os.listdir(folder):
+                os.utime(os.path.join(folder, name), (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def _velocities(spark, topics: Topics):
@@ -178,3 +179,27 @@ def test_console_preview_runs(spark, tmp_path):
     query.awaitTermination()
     assert query.exception() is None
     assert query.lastProgress["numInputRows"] == 2
+
+
+def test_pipeline_runs_continuously_until_stopped(spark, tmp_path):
+    import time
+
+    topics = Topics(folder=str(tmp_path / "topics"))
+    out = str(tmp_path / "out")
+    queries = jobs.pipeline_streams(spark, topics, str(tmp_path / "ckpt"), out, lambda: SlotResolver(COUNTRIES),
+                                    trigger={"processingTime": "1 second"})
+    try:
+        _stage(spark, topics, TOPIC_REPORTS, FILES, set_times=False)
+        deadline = time.time() + 120
+        count = 0
+        while time.time() < deadline and count < 9:
+            time.sleep(2)
+            try:
+                count = spark.read.option("recursiveFileLookup", "true").parquet(out).count()
+            except Exception:
+                count = 0
+        assert count == 9
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
