@@ -154,7 +154,10 @@ def _whole_bucket(points: DataFrame, k: int) -> DataFrame:
     clustered by bucket once; the self-join, the ranking and the lists then all
     run inside those partitions without another shuffle.
     """
-    clustered = points.select(*POINT, "_mult").repartition("_bucket")
+    # The join would infer these not-null filters for its candidate side only;
+    # stating them once here keeps both sides one plan, so the shuffle is shared.
+    present = F.col("_bucket").isNotNull() & F.col("planeId").isNotNull()
+    clustered = points.select(*POINT, "_mult").filter(present).repartition("_bucket")
     q = clustered.select(*POINT)
     c = _candidates(clustered)
     cond = (F.col("_bucket") == F.col("_cbucket")) & (F.col("planeId") != F.col("_cplane"))
