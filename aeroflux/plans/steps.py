@@ -56,7 +56,7 @@ def nearest_step(records: DataFrame, on_reject: str = "route",
                  keep: list[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Step two: (rows with the five nearest reports of other planes, rejected records)."""
     valid, rejects = split_velocity_records(records, keep or RECORD_KEYS, on_reject)
-    return with_nearest(valid), rejects
+    return with_nearest(decoded_once(valid)), rejects
 
 
 def address_step(records: DataFrame, resolver_factory: Callable[[], object], per_row: bool = False,
@@ -67,11 +67,20 @@ def address_step(records: DataFrame, resolver_factory: Callable[[], object], per
     return with_address(valid, resolver_factory, per_row), rejects
 
 
+def decoded_once(valid: DataFrame) -> DataFrame:
+    """Decoded rows checkpointed to the session's checkpoint folder, when it has one.
+
+    Statistics, the neighbour search and the join back each read the decoded
+    rows; checkpointing them turns four JSON decodes of every record into one.
+    """
+    return valid.checkpoint(eager=True) if valid.sparkSession.sparkContext.getCheckpointDir() else valid
+
+
 def all_steps(records: DataFrame, slots: DataFrame, on_reject: str = "route",
               keep: list[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Steps one to three in one plan, the address from the slot table."""
     valid, rejects = split_reports(records, keep or RECORD_KEYS, on_reject)
-    return with_country(with_stats_and_nearest(valid), slots), rejects
+    return with_country(with_stats_and_nearest(decoded_once(valid)), slots), rejects
 
 
 def encode_step_output(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
