@@ -49,7 +49,7 @@ def velocity_step(records: DataFrame, on_reject: str = "route",
                   keep: list[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Step one: (rows with velocity statistics per plane and second, rejected records)."""
     valid, rejects = split_reports(records, keep or RECORD_KEYS, on_reject)
-    return with_velocity_stats(valid), rejects
+    return with_velocity_stats(decoded_once(valid)), rejects
 
 
 def nearest_step(records: DataFrame, on_reject: str = "route",
@@ -71,7 +71,7 @@ def decoded_once(valid: DataFrame) -> DataFrame:
     """Decoded rows checkpointed to the session's checkpoint folder, when it has one.
 
     Statistics, the neighbour search and the join back each read the decoded
-    rows; checkpointing them turns four JSON decodes of every record into one.
+    rows; checkpointing them turns several JSON decodes of every record into one.
     """
     return valid.checkpoint(eager=True) if valid.sparkSession.sparkContext.getCheckpointDir() else valid
 
