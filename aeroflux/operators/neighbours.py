@@ -20,8 +20,12 @@ How it runs at scale
    candidates within half a cell.  A query is settled when its k-th candidate
    (counting multiplicity) lies strictly inside that radius; the rest move to
    the next level with cells twice as wide, until a cell spans the whole bucket.
-   The answer is exact at every level; only the amount of work adapts.
-4. Answers per point are joined back to the rows on the point itself.
+   The answer is exact at every level; only the amount of work adapts.  A
+   plane with many points in one cell is kept apart so its own points are
+   never paired with each other.
+4. Per query only the first k candidate rows are kept (a ``row_number``
+   group limit) before the multiplicity cut and the removal of equal pairs.
+5. Answers per point are joined back to the rows on the point itself.
 
 ``tolerance`` > 1 accepts a query once its k-th distinct pair lies within
 ``tolerance`` times the searched radius: each listed distance is then at most
