@@ -203,3 +203,31 @@ def test_pipeline_runs_continuously_until_stopped(spark, tmp_path):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_kafka_options_name_the_topic_and_start(spark):
+    import pytest
+
+    from aeroflux.sources.transport import kafka_source_options
+
+    topics = Topics(bootstrap_servers="broker:9092", kafka_options={"maxOffsetsPerTrigger": "100000"})
+    opts = kafka_source_options(topics, TOPIC_NEIGHBOURS, "latest", "address-step")
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": TOPIC_NEIGHBOURS,
+                    "startingOffsets": "latest", "failOnDataLoss": "false", "groupIdPrefix": "address-step",
+                    "maxOffsetsPerTrigger": "100000"}
+    with pytest.raises(ValueError):
+        Topics()
+    with pytest.raises(ValueError):
+        Topics(bootstrap_servers="broker:9092", folder="/somewhere")
+
+
+def test_fail_mode_stops_the_stream(spark, tmp_path):
+    import pytest
+
+    topics = Topics(folder=str(tmp_path / "topics"))
+    rows = [(None, bytearray(b"nope"), TOPIC_REPORTS, 0, 0, None, 0)]  # a made-up unreadable record
+    spark.createDataFrame(rows, WIRE_RECORD_SCHEMA).withColumn("timestamp", F.current_timestamp()).write.parquet(
+        f"{topics.path(TOPIC_REPORTS)}/file-00")
+    query = jobs.velocity_stream(spark, topics, str(tmp_path / "ckpt"), on_reject="fail", trigger=NOW)
+    with pytest.raises(Exception, match="record does not bind"):
+        query.awaitTermination()
