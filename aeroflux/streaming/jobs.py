@@ -71,7 +71,12 @@ def velocity_stream(spark: SparkSession, topics: Topics, checkpoint: str, mode:
                     watermark: str = "1 second", width_ms: int = SECOND_MS,
                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
                     starting: str = "earliest") -> StreamingQuery:
-    """Step one as a stream: velocity statistics per plane and second, written as JSON."""
+    """Step one as a stream: velocity statistics per plane and second, written as JSON.
+
+    In ``micro_batch`` mode rejected records go to ``rejects_path`` per batch.
+    In ``event_time`` mode they are dropped (or stop the query with
+    ``on_reject="fail"``); run ``rejects_stream`` beside it to keep them.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     records = read_topic(spark, topics, source_topic, starting, max_files_per_trigger,
@@ -99,6 +104,17 @@ def velocity_stream(spark: SparkSession, topics: Topics, checkpoint: str, mode:
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
+def rejects_stream(spark: SparkSession, topics: Topics, checkpoint: str, path: str,
+                   source_topic: str = TOPIC_REPORTS, trigger: dict | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Raw position records that cannot bind, appended to a quarantine table as they arrive."""
+    records = read_topic(spark, topics, source_topic, "earliest", max_files_per_trigger)
+    _, rejects = split_reports(records, RECORD_KEYS)
+    writer = (rejects.writeStream.format("parquet").option("path", path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(writer, trigger).start()
+
+
 def nearest_stream(spark: SparkSession, topics: Topics, checkpoint: str,
                    source_topic: str = TOPIC_VELOCITIES, sink_topic: str = TOPIC_NEIGHBOURS,
                    rejects_path: str | None = None, on_reject: str = "route",

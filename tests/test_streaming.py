@@ -231,3 +231,16 @@ def test_fail_mode_stops_the_stream(spark, tmp_path):
     query = jobs.velocity_stream(spark, topics, str(tmp_path / "ckpt"), on_reject="fail", trigger=NOW)
     with pytest.raises(Exception, match="record does not bind"):
         query.awaitTermination()
+
+
+def test_rejects_stream_quarantines_what_cannot_bind(spark, tmp_path):
+    topics = Topics(folder=str(tmp_path / "topics"))
+    rows = [(None, bytearray(b"nope"), TOPIC_REPORTS, 0, 0, None, 0),  # made-up unreadable record
+            (None, bytearray(b'{"planeId":1,"x":1,"y":1,"z":1,"timestamp":5,"velocity":1}'), TOPIC_REPORTS, 0, 1,
+             None, 0)]
+    spark.createDataFrame(rows, WIRE_RECORD_SCHEMA).withColumn("timestamp", F.current_timestamp()).write.parquet(
+        f"{topics.path(TOPIC_REPORTS)}/file-00")
+    out = str(tmp_path / "rejects")
+    jobs.rejects_stream(spark, topics, str(tmp_path / "ckpt"), out, trigger=NOW).awaitTermination()
+    got = spark.read.parquet(out).collect()
+    assert [(r.offset, r.value, r.reason) for r in got] == [(0, "nope", "not_json_object")]
