@@ -18,14 +18,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions ``df`` holds rows for; other partitions stay untouched.
 
-    Rows are clustered by the partition columns first, so each partition value
-    is written by few tasks and lands in few files.
+    Rows are rebalanced by the partition columns first: each partition value
+    lands in few files, and adaptive execution splits a value too large for
+    one task (a busy day) into several.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(*partition_by).write.mode("overwrite")
+        (df.hint("rebalance", *partition_by).write.mode("overwrite")
            .partitionBy(*partition_by).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
