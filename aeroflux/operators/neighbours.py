@@ -22,7 +22,8 @@ How it runs at scale
    the next level with cells twice as wide, until a cell spans the whole bucket.
    The answer is exact at every level; only the amount of work adapts.  A
    plane with many points in one cell is kept apart so its own points are
-   never paired with each other.
+   never paired with each other, and a cell with many queries is split into
+   salts over several tasks.
 4. Per query only the first k candidate rows are kept (a ``row_number``
    group limit) before the multiplicity cut and the removal of equal pairs.
 5. Answers per point are joined back to the rows on the point itself.
@@ -47,6 +48,8 @@ BRUTE_LIMIT = 512
 POINTS_PER_CELL = 16
 # Points of one plane in one grid cell above which they are paired apart.
 HEAVY_GROUP = 64
+# Queries of one grid cell above which the cell is split over several tasks.
+QUERIES_PER_TASK = 4096
 # Shrinks the searched radius so that rounding in the cell arithmetic can
 # never settle a query whose true neighbour sits exactly on a cell edge.
 _RADIUS_MARGIN = 1.0 - 1e-9
@@ -217,14 +220,26 @@ def _grid_level(queries: DataFrame, placed: DataFrame, level: int, k: int,
     edge = _edge(level)
     q = queries.select(*POINT, *GRID, *[
         F.floor((F.col(axis) - F.col(origin)) / edge).alias(cell) for axis, origin, cell in _AXES])
-    q = q.repartition(*CELL_KEYS)
+    # A cell with more than QUERIES_PER_TASK queries is split into salts: its
+    # queries spread over the salts and its light candidates are copied to each.
+    load = q.groupBy(*CELL_KEYS).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(float(QUERIES_PER_TASK))).cast("int").alias("_salts"))
+    q = q.join(load, CELL_KEYS).withColumn(
+        "_salt", F.pmod(F.xxhash64(*POINT), F.col("_salts")).cast("int"))
+    q = q.repartition(*CELL_KEYS, "_salt")
     cells = [F.col(cell).alias(f"_c{cell}") for _, _, cell in _AXES]
-    light = _candidates(placed.filter(~F.col("_heavy")) if has_heavy else placed, cells)
+    light_points = placed.filter(~F.col("_heavy")) if has_heavy else placed
+    light_points = (light_points.join(load, CELL_KEYS)
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+                    .repartition(*CELL_KEYS, "_salt"))
+    light = _candidates(light_points, cells + [F.col("_salt").alias("_csalt")])
     same_cell = ((F.col("_bucket") == F.col("_cbucket")) & (F.col("_i") == F.col("_c_i"))
                  & (F.col("_j") == F.col("_c_j")) & (F.col("_l") == F.col("_c_l")))
-    keys = POINT + ["_i", "_j", "_l"]
+    keys = POINT + ["_i", "_j", "_l", "_salt"]
     out = [*keys, *GRID, "_cplane", "_cmult", _pair_distance().alias("_distance")]
-    pairs = q.join(light, same_cell & (F.col("planeId") != F.col("_cplane")), "left").select(*out)
+    same_salt = F.col("_salt") == F.col("_csalt")
+    other_plane = F.col("planeId") != F.col("_cplane")
+    pairs = q.join(light, same_cell & same_salt & other_plane, "left").select(*out)
 
     if has_heavy:
         heavy_points = placed.filter(F.col("_heavy"))

@@ -146,3 +146,13 @@ def test_synthetic_stream_produces_reports(spark, tmp_path):
         query.stop()
     rows = spark.read.parquet(str(tmp_path / "out"))
     assert set(rows.columns) == {"eventId", "planeId", "x", "y", "z", "timestamp", "velocity"}
+
+
+def test_grid_splits_crowded_cells_without_changing_answers(spark, monkeypatch):
+    from aeroflux.operators import neighbours
+
+    df = _crowded(spark, 2000, buckets=1)
+    exact = nearest_by_point(df, brute_limit=10 ** 9)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 16)
+    salted = nearest_by_point(df, brute_limit=32)
+    assert exact.exceptAll(salted).isEmpty() and salted.exceptAll(exact).isEmpty()
