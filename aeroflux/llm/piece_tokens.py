@@ -24,6 +24,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import heapq
+import os
 import re
 from collections.abc import Iterator
 
@@ -291,6 +292,11 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def piece_token_digests(spark: SparkSession, root: str, model_file: str) -> DataFrame:
+def model_path() -> str:
+    """The model of this library's jobs, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_token_digests(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
     """Token counts and digests of the ids and decoded texts of ``documents``."""
-    return digest_documents(spark.read.parquet(f"{root}/documents.parquet"), model_file)
+    return digest_documents(spark.read.parquet(f"{root}/documents.parquet"), model_file or model_path())
