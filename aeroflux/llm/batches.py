@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeroflux.session import work_folder
 
@@ -42,7 +41,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def whole_texts(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id`` as a long and ``text``, and the columns named in ``more``."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       *more)
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflux.llm.batches import bounded, stored
+from aeroflux.llm.batches import bounded, stored, unused
 from aeroflux.llm.words import WordRule, hash_words, window_hashes
 
 LINES_IN_WINDOW = 3
@@ -68,13 +68,13 @@ def without_lines(text: str, places: list[int]) -> tuple[str, int, int]:
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, plus ``n_lines`` and
-    ``n_removed`` (both long)."""
+    """``docs`` with repeated lines cut from ``text``, and two more columns (long):
+    the number of non-empty lines, and how many went."""
     names = docs.columns
-    places = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                                         F.col("places").alias("_places"))
-    joined = docs.join(places, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(F.col("text").cast("string")) == F.col("_key")), "left").drop("_id", "_key")
+    id_, key, found = (unused(docs, c) for c in ("_id", "_key", "_places"))
+    places = repeated_lines(docs).toDF(id_, key, found)
+    joined = docs.join(places, docs.doc_id.cast("long").eqNullSafe(places[id_])
+                       & (F.xxhash64(docs.text.cast("string")) == places[key]), "left").select(*names, found)
     at = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,17 +85,25 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
             places = columns.pop().to_pylist()
             if any(places):
                 texts = columns[at].to_pylist()
-                for i, found in enumerate(places):
-                    if found:
-                        texts[i], _, removed[i] = without_lines(texts[i], found)
+                for i, windows in enumerate(places):
+                    if windows:
+                        texts[i], _, removed[i] = without_lines(texts[i], windows)
                 columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.int64()), pa.array(removed)],
-                                             [*names, "n_lines", "n_removed"])
+                                             schema.names)
 
-    schema = docs.select("*", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed")).schema
+    zero = F.lit(0).cast("long")
+    schema = docs.select("*", zero.alias(unused(docs, "n_lines")), zero.alias(unused(docs, "n_removed"))).schema
     return joined.mapInArrow(cut, schema)
 
 
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated lines cut; documents of which nothing is left go."""
+    cut = dedup_lines(docs)
+    lines, removed = (F.col(c) for c in cut.columns[-2:])
+    return cut.where((removed == 0) | (removed < lines)).select(docs.columns)
+
+
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """The texts of ``documents`` without lines of passages that occurred before."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflux.llm.batches import bounded, stored
+from aeroflux.llm.batches import bounded, stored, unused
 from aeroflux.llm.components import connected_components
 from aeroflux.llm.words import FOLDED_WORDS, hash_words, mix, window_hashes
 
@@ -238,12 +238,13 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMIL
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest doc_id."""
+    id_, key, gone_key = (unused(docs, c) for c in ("_id", "_key", "_gone"))
     gone = near_copies(docs, shingle, similarity).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_gone")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64(F.col("text").cast("string")))
-    kept = keyed.join(gone, keyed.doc_id.cast("long").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_gone")),
+        F.col("doc_id").alias(id_), F.col("text_key").alias(gone_key)).distinct()
+    keyed = docs.withColumn(key, F.xxhash64(F.col("text").cast("string")))
+    kept = keyed.join(gone, keyed.doc_id.cast("long").eqNullSafe(gone[id_]) & (keyed[key] == gone[gone_key]),
                       "left_anti")
-    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key")
+    return kept.dropDuplicates(["doc_id", key]).drop(key)
 
 
 def near_copy_components(spark: SparkSession, root: str) -> DataFrame:

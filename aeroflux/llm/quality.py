@@ -116,8 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityMo
               .groupBy(F.col("doc_id").cast("long").alias("_id"))
               .agg(F.min("quality").alias("good"), F.max("quality").alias("_most")).where("good = _most")
               .orderBy(F.xxhash64("_id"), "_id").limit(rows).select("_id", "good"))
-    texts = docs.join(F.broadcast(chosen), F.col("doc_id").cast("long") == F.col("_id")).select(
-        "_id", "good", F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string").alias("text")).join(
+        F.broadcast(chosen), "_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -133,27 +133,34 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityMo
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a ``score``."""
+    """``doc_id`` and ``score`` of each document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             scores = [shared.value.score(found) for found in indicators(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
+                                             ["doc_id", "score"])
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(0.0).alias("score")).schema)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(score, "doc_id long, score double")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
-    """``docs`` whose score is at least ``accepted``."""
-    return score_documents(docs, train(docs, labels)).where(F.col("score") >= accepted).drop("score")
+    """The rows of ``docs`` whose score is at least ``accepted``."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            yield batch.filter(pa.array([shared.value.score(found) >= accepted
+                                         for found in indicators(batch.column("text"))], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of each of ``documents``, learned from ``labels``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = spark.read.parquet(f"{root}/documents.parquet")
     scored = score_documents(docs, train(docs, spark.read.parquet(f"{root}/labels.parquet")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
