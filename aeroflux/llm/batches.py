@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,3 +48,10 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def forget(known: dict, limit: int) -> None:
+    """Drop the older half of a table of remembered results once it passes ``limit``."""
+    if len(known) > limit:
+        for key in list(islice(known, limit // 2)):
+            del known[key]

@@ -27,6 +27,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import ahocorasick
 import numpy as np
@@ -35,11 +36,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflux.llm.batches import bounded
+from aeroflux.llm.batches import bounded, forget
 
 SPACE = "▁"
 SEGMENTS = re.compile(r"\n[^ \n]*| *[^ \n]+| +")
-REMEMBERED = 300_000
+REMEMBERED = 900_000
 LONGEST_REMEMBERED = 64
 NEVER = float("inf")
 
@@ -145,8 +146,7 @@ class PieceCodec:
         """``fits``, remembered."""
         found = self.compatible.get((left, right))
         if found is None:
-            if len(self.compatible) >= REMEMBERED:
-                self.compatible.clear()
+            forget(self.compatible, REMEMBERED)
             found = self.compatible[left, right] = self.fits(left, right)
         return found
 
@@ -208,17 +208,16 @@ class PieceCodec:
             keys = [s if s[0] == "\n" else s[1:] for s in SEGMENTS.findall(" " + text)]
         else:
             keys = text.replace("\n", " \n").split(" ")
-        known, out = self.known, []
-        for key in keys:
-            ids = known.get(key)
-            if ids is None:
-                ids = self.segment(key)
-                if len(key) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[key] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        known = self.known
+        new = set(filterfalse(known.__contains__, keys))
+        for key in new:
+            known[key] = self.segment(key)
+        ids = np.frombuffer(b"".join(map(known.__getitem__, keys)), np.int32)
+        for key in new:
+            if len(key) > LONGEST_REMEMBERED:
+                del known[key]
+        forget(known, REMEMBERED)
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first."""

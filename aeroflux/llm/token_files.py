@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aeroflux.llm.batches import bounded
+from aeroflux.llm.batches import bounded, forget
 from aeroflux.session import work_folder
 
 END_ID = 1
@@ -36,7 +38,8 @@ BLOCK = 1024
 # Ids in a word and bits of each, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
-REMEMBERED = 300_000
+BITS_OF = np.frexp(np.arange(1 << 16))[1].astype(np.uint8)
+REMEMBERED = 900_000
 LONGEST_REMEMBERED = 64
 
 
@@ -47,9 +50,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded[:, :BLOCK].flat[:len(ids)] = ids
     if (padded >> np.uint64(60)).any():
         raise ValueError("an id needs more than 60 bits")
-    bits = np.zeros(padded.shape, np.uint8)
-    for width in np.unique(WIDTHS):  # only widths of selectors matter
-        bits[padded >= np.uint64(1) << np.uint64(width)] = width + 1
+    if len(ids) and ids.max() < len(BITS_OF):
+        bits = BITS_OF[padded]
+    else:
+        bits = np.zeros(padded.shape, np.uint8)
+        for width in np.unique(WIDTHS):  # only widths of selectors matter
+            bits[padded >= np.uint64(1) << np.uint64(width)] = width + 1
     best = np.full((blocks, BLOCK), len(COUNTS) - 1, np.uint8)
     widest, reach = bits, 1  # the widest of the next ``reach`` ids
     for selector in range(len(COUNTS) - 2, -1, -1):
@@ -61,8 +67,9 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best[widest[:, :BLOCK] <= WIDTHS[selector]] = selector
     chosen, at, row = [], np.zeros(blocks, np.int64), np.arange(blocks)
     size = np.minimum(BLOCK, len(ids) - row * BLOCK)
+    best = best.ravel()
     while len(row):
-        selectors = best[row, at]
+        selectors = best[row * BLOCK + at]
         chosen.append((row * BLOCK + at, selectors))
         at = at + COUNTS[selectors]
         more = at < size[row]
@@ -98,8 +105,14 @@ def unpack(words: np.ndarray, offsets: np.ndarray, total: int) -> np.ndarray:
     return out[:total]
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case, where that changes no id: a capital sigma depends on what
+    follows it, and a special token must not arise."""
+    return text if "<|" in text or "\u03a3" in text else text.lower()
+
+
 class WordEncoder:
-    """Ids of whole texts by a ``tokenizers`` file whose pre-tokeniser drops white space.
+    """Ids of whole texts by a ``tokenizers`` file that ignores case and white space.
 
     Nothing in such a text reaches across a space or line end, so each stretch
     between them is encoded once and remembered, up to a bounded number.
@@ -112,18 +125,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
-        parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*parts).difference(self.known))
+        known, new = self.known, set()
+        parts = [_lower(t or "").replace("\n", " ").split(" ") for t in texts]
+        for own in parts:
+            new.update(filterfalse(known.__contains__, own))
+        new = list(new)
         coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known = self.known
-        known.update((p, np.array(c.ids, np.uint32).tobytes()) for p, c in zip(new, coded))
-        out = [np.frombuffer(b"".join([known[p] for p in own]), np.uint32) for own in parts]
-        if len(known) > REMEMBERED:
-            known.clear()
-        else:
-            for part in new:
-                if len(part) > LONGEST_REMEMBERED:
-                    del known[part]
+        known.update((p, array("I", c.ids).tobytes()) for p, c in zip(new, coded))
+        out = [np.frombuffer(b"".join(map(known.__getitem__, own)), np.uint32) for own in parts]
+        for part in new:
+            if len(part) > LONGEST_REMEMBERED:
+                del known[part]
+        forget(known, REMEMBERED)
         return out
 
 
