@@ -39,8 +39,15 @@ def object_text(value: str = "value") -> Column:
 
 
 def decode_value(value: str, schema: T.StructType) -> Column:
-    """Decode a JSON object value into a struct of ``schema``; null when it is no object."""
-    return F.from_json(object_text(value), schema)
+    """Decode a JSON object value into a struct of ``schema``; null when it is no object.
+
+    The text is read as the only element of a list, so anything after the object
+    makes it unreadable.  Single quotes and non-finite numbers are not JSON.
+    """
+    listed = F.from_json(F.concat(F.lit("["), object_text(value), F.lit("]")), T.ArrayType(schema),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Bound once by the lambda, so that the text is parsed once.
+    return F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
 
 
 def neighbours_from_wire(pairs: Column) -> Column:

@@ -6,7 +6,7 @@ Two ways are offered:
   table is keyed by slot and only slots 0-6 can match, so it holds at most
   seven rows; that bound is what makes broadcasting it safe.
 * ``with_address`` calls a resolver, such as an HTTP geocoder, from the
-  executors with ``mapInPandas``.  One resolver is opened per task and closed
+  executors with an iterator pandas UDF.  One resolver is opened per task and closed
   when the task ends; each Arrow batch is resolved per distinct coordinate
   pair.  ``per_row=True`` issues one request per row instead.  A failed
   lookup gives a null address and keeps the row.

@@ -6,9 +6,8 @@ the same epoch-aligned bucket.  Every row keeps its fields and gains the three
 statistics of its group.
 
 The group statistics are computed with ``groupBy`` and joined back, not with
-a window function: the aggregate is combined map-side before its shuffle, and
-a plane that floods one bucket is split by the adaptive skew join instead of
-landing in a single window task.
+a window function: the aggregate is combined map-side before its shuffle.  The
+rows of one plane and bucket still meet in one task of that join.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ STATISTICS = ["avgVelocity", "maxVelocity", "minVelocity"]
 def _group_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("reports"),
-        F.avg("velocity").alias("avgVelocity"),
+        # Rounding can put a mean a hair outside the values it is the mean of.
+        F.least(F.greatest(F.avg("velocity"), F.min("velocity")), F.max("velocity")).alias("avgVelocity"),
         F.max("velocity").alias("maxVelocity"),
         F.min("velocity").alias("minVelocity"))
 

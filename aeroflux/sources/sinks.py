@@ -22,14 +22,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     lands in few files, and adaptive execution splits a value too large for
     one task (a busy day) into several.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.hint("rebalance", *partition_by).write.mode("overwrite")
-           .partitionBy(*partition_by).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

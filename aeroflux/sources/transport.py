@@ -8,8 +8,7 @@ offset from the record it was derived from; Kafka assigns its own.
 
 Kafka needs the ``spark-sql-kafka`` connector on the cluster's classpath.
 A folder topic is read by Spark's file stream source, which processes files
-in modification-time order and, after its first batch, ignores files more
-than its ``maxFileAge`` (a week by default) older than the newest one seen.
+in modification-time order; late files are read however old they are.
 """
 
 from __future__ import annotations
@@ -24,6 +23,9 @@ from pyspark.sql import functions as F
 from aeroflux.schemas import WIRE_RECORD_SCHEMA
 from aeroflux.sources.sinks import read_if_exists
 
+# A file source skips files much older than the newest; a backlog must not be lost.
+KEPT_FILES = "36500d"
+
 RECORD_COLUMNS = [f.name for f in WIRE_RECORD_SCHEMA.fields]
 
 
@@ -45,9 +47,13 @@ class Topics:
 
 def kafka_source_options(topics: Topics, topic: str, starting: str = "earliest",
                          group_prefix: str | None = None) -> dict[str, str]:
-    """Options of a Kafka stream source subscribed to one topic."""
+    """Options of a Kafka stream source subscribed to one topic.
+
+    Offsets that expired before they were read stop the query; to go on without
+    them, put ``failOnDataLoss`` into the topics' ``kafka_options``.
+    """
     options = {"kafka.bootstrap.servers": topics.bootstrap_servers, "subscribe": topic,
-               "startingOffsets": starting, "failOnDataLoss": "false"}
+               "startingOffsets": starting}
     if group_prefix:
         options["groupIdPrefix"] = group_prefix
     options.update(topics.kafka_options)
@@ -85,7 +91,8 @@ def read_topic(spark: SparkSession, topics: Topics, topic: str, starting: str =
             reader = reader.option(key, value)
         return reader.load()
     ensure_topic(spark, topics, topic)
-    reader = spark.readStream.schema(WIRE_RECORD_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(WIRE_RECORD_SCHEMA).option("recursiveFileLookup", "true").option(
+        "maxFileAge", KEPT_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.parquet(topics.path(topic))

@@ -17,8 +17,8 @@ from aeroflux.plans import reports
 from aeroflux.schemas import REPORT_SCHEMA
 from aeroflux.sources.messages import decode_reports, split_reports
 
-# A slot table made up for the test.
-COUNTRIES = ["USA", "Ukraine", "Russia", "Belarus", "France", "Egypt", "UK"]
+# Invented names, made up for the test.
+COUNTRIES = ["Aldmere", "Brisa Vale", "Corvanne", "Dunholt", "Østerlund", "Fennick Reach", "Çamlıova"]
 
 
 def _slot_table(spark):
@@ -26,8 +26,8 @@ def _slot_table(spark):
 
 
 @pytest.mark.parametrize("total,slot,address", [
-    (0.9, 0, "USA"), (1.9, 1, "Ukraine"), (6.9, 6, "UK"), (7.0, 0, "USA"), (-0.5, 0, "USA"),
-    (-1.5, -1, None), (-7.2, 0, "USA"), (float("nan"), None, None), (1e12, None, None),
+    (0.9, 0, "Aldmere"), (1.9, 1, "Brisa Vale"), (6.9, 6, "Çamlıova"), (7.0, 0, "Aldmere"), (-0.5, 0, "Aldmere"),
+    (-1.5, -1, None), (-7.2, 0, "Aldmere"), (float("nan"), None, None), (1e12, None, None),
     (float("inf"), None, None)])
 def test_slot_rule(spark, total, slot, address):
     df = spark.createDataFrame([(total, 0.0)], "x double, y double")
@@ -60,8 +60,8 @@ def test_failed_lookups_keep_the_row_and_are_counted(spark, tmp_path, per_row):
     df = spark.createDataFrame(rows, "x double, y double").repartition(2)
     out = with_address(df, lambda: FlakyResolver(folder), per_row=per_row)
     got = {r.x: r.address for r in out.collect()}
-    assert got == {-3.0: None, -2.0: None, -1.0: None, 0.0: "USA", 1.0: "Ukraine", 2.0: "Russia",
-                   3.0: "Belarus", None: None}
+    assert got == {-3.0: None, -2.0: None, -1.0: None, 0.0: "Aldmere", 1.0: "Brisa Vale", 2.0: "Corvanne",
+                   3.0: "Dunholt", None: None}
     # One resolver per task (two partitions), each closed.
     opened = [n for n in os.listdir(folder) if n.startswith("open-")]
     closed = [n for n in os.listdir(folder) if n.startswith("close-")]

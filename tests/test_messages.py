@@ -9,6 +9,8 @@ from collections import Counter
 
 import pytest
 
+from aeroflux.functions.wire import decode_value
+from aeroflux.schemas import REPORT_SCHEMA
 from aeroflux.plans import steps
 from tests import brute
 from tests.helpers import normal
@@ -66,7 +68,7 @@ def test_velocity_enrich_job(spark, folder):
     assert _counter(got) == _counter(want)
     for r in got:
         assert r.minVelocity <= r.velocity <= r.maxVelocity
-        assert r.minVelocity <= r.avgVelocity * (1 + 1e-12) and r.avgVelocity <= r.maxVelocity * (1 + 1e-12)
+        assert r.minVelocity <= r.avgVelocity <= r.maxVelocity
 
 
 def test_enrich_all_steps(spark, folder):
@@ -249,3 +251,19 @@ def test_neighbour_list_recomputed(spark, folder):
     got = Counter((g.partition, g.offset, tuple((p.distance, p.planeId) for p in g.nearestPlanes), g.matches)
                   for g in steps.neighbour_list_recomputed(spark, folder).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("value,plane", [
+    (b'{"planeId":1,"x":2.5}', 1), (b' {"planeId":1}\n', 1),
+    (b'{"planeId":1} {"planeId":2}', None), (b'{"planeId":1},{"planeId":2}', None), (b'{"planeId":1}}', None),
+    (b'{"planeId":1} junk }', None), (b"{'planeId':1}", None)])
+def test_a_value_is_exactly_one_object(spark, value, plane):
+    got = spark.createDataFrame([(value,)], "value binary").select(decode_value("value", REPORT_SCHEMA).alias("r")).first().r
+    assert (got and got.planeId) == plane
+
+
+@pytest.mark.parametrize("number", ['"NaN"', "NaN", '"Infinity"', '"12"'])
+def test_text_is_never_a_number(spark, number):
+    value = f'{{"planeId":1,"x":{number}}}'.encode()
+    got = spark.createDataFrame([(value,)], "value binary").select(decode_value("value", REPORT_SCHEMA).alias("r")).first().r
+    assert got is None or got.x is None

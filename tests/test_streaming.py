@@ -213,7 +213,7 @@ def test_kafka_options_name_the_topic_and_start(spark):
     topics = Topics(bootstrap_servers="broker:9092", kafka_options={"maxOffsetsPerTrigger": "100000"})
     opts = kafka_source_options(topics, TOPIC_NEIGHBOURS, "latest", "address-step")
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": TOPIC_NEIGHBOURS,
-                    "startingOffsets": "latest", "failOnDataLoss": "false", "groupIdPrefix": "address-step",
+                    "startingOffsets": "latest", "groupIdPrefix": "address-step",
                     "maxOffsetsPerTrigger": "100000"}
     with pytest.raises(ValueError):
         Topics()
