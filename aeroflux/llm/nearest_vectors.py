@@ -70,6 +70,7 @@ def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def best_in_block(codes: tuple, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
                   k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query the ids and exact scores of its ``k`` best vectors of the block."""
+    sizes = codes[1]
     for start in range(0, len(queries), AT_ONCE):
         group, own = queries[start:start + AT_ONCE], query_ids[start:start + AT_ONCE]
         guess, spread = estimates(*codes, group)
@@ -83,8 +84,13 @@ def best_in_block(codes: tuple, vectors: np.ndarray, ids: np.ndarray, queries: n
                 continue
             if len(others) == k:
                 needed = inner(vectors[others], query).min()
-                others = np.flatnonzero(guess[i] + ERROR_SPREADS * lengths[i] * spread >= needed)
-                others = np.union1d(others, top[i])
+                close = guess[i] + np.float32(ERROR_SPREADS * lengths[i]) * spread >= needed
+                close[others] = True
+                others = np.flatnonzero(close & np.isfinite(guess[i]))
+            if len(others) > 2 * k:  # a quick product leaves the best, and all that may tie with them
+                quick = vectors[others] @ query
+                slack = 1e-5 * lengths[i] * sizes[others].max()
+                others = others[quick >= np.partition(quick, -k)[-k] - slack]
             scores = inner(vectors[others], query)
             order = np.lexsort((ids[others], -scores))[:k]
             yield np.full(len(order), own[i]), ids[others[order]], scores[order]
