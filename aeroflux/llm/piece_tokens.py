@@ -40,7 +40,7 @@ from aeroflux.llm.batches import bounded, forget
 
 SPACE = "▁"
 SEGMENTS = re.compile(r"\n[^ \n]*| *[^ \n]+| +")
-REMEMBERED = 900_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 NEVER = float("inf")
 
