@@ -18,9 +18,11 @@ first; rows of one doc_id are ordered by a hash of their text.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import filterfalse
 
 import numpy as np
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aeroflux.llm.batches import bounded, forget
+from aeroflux.llm.words import text_bytes
 from aeroflux.session import work_folder
 
 END_ID = 1
@@ -41,6 +44,8 @@ WIDTHS = 60 // COUNTS
 BITS_OF = np.frexp(np.arange(1 << 16))[1].astype(np.uint8)
 REMEMBERED = 900_000
 LONGEST_REMEMBERED = 64
+# Bytes with A-Z as a-z and line ends as spaces.
+FOLDED = np.frombuffer(bytes(range(256)).lower().replace(b"\n", b" "), np.uint8)
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,14 +110,9 @@ def unpack(words: np.ndarray, offsets: np.ndarray, total: int) -> np.ndarray:
     return out[:total]
 
 
-def _lower(text: str) -> str:
-    """``text`` in lower case, where that changes no id: a capital sigma depends on what
-    follows it, and a special token must not arise."""
-    return text if "<|" in text or "\u03a3" in text else text.lower()
-
-
 class WordEncoder:
-    """Ids of whole texts by a ``tokenizers`` file that ignores case and white space.
+    """Ids of whole texts by a ``tokenizers`` file that ignores case and white space and
+    splits letters from punctuation.
 
     Nothing in such a text reaches across a space or line end, so each stretch
     between them is encoded once and remembered, up to a bounded number.
@@ -123,21 +123,59 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text."""
-        known, new = self.known, set()
-        parts = [_lower(t or "").replace("\n", " ").split(" ") for t in texts]
-        for own in parts:
-            new.update(filterfalse(known.__contains__, own))
-        new = list(new)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each text has."""
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
+        folded = FOLDED[data]
+        # A special token must not arise from capitals.
+        for row in np.unique(np.searchsorted(offsets, _places(data, b"<|"), side="right")) - 1:
+            own = slice(offsets[row], offsets[row + 1])
+            folded[own] = data[own]
+        begins = folded == ord(" ")
+        begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        starts = np.flatnonzero(begins)
+        words = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.r_[starts, len(data)]), pa.py_buffer(folded)).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        self.learn([w for w in distinct if w not in self.known])
+        coded = [self.known[w] for w in distinct]
+        for word in filter(lambda w: len(w) > LONGEST_REMEMBERED, distinct):
+            del self.known[word]
+        forget(self.known, REMEMBERED)
+
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        pool, firsts, word = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(sizes[word])]
+        ids = pool[np.repeat(firsts[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.searchsorted(starts, offsets)])
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``.  Punctuation after letters is encoded apart, since
+        many words differ in nothing else."""
+        ended = {}
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if len(stem) < len(word) and stem.strip().lower().isalpha():  # some capitals become a letter and a mark
+                ended[word] = stem, word[len(stem):]
+        new = {part for parts in ended.values() for part in parts}
+        new.update(filterfalse(ended.__contains__, words))
+        new = list(filterfalse(self.known.__contains__, new))
         coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((p, array("I", c.ids).tobytes()) for p, c in zip(new, coded))
-        out = [np.frombuffer(b"".join(map(known.__getitem__, own)), np.uint32) for own in parts]
-        for part in new:
-            if len(part) > LONGEST_REMEMBERED:
-                del known[part]
-        forget(known, REMEMBERED)
-        return out
+        self.known.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded))
+        self.known.update((w, self.known[stem] + self.known[end]) for w, (stem, end) in ended.items())
+
+
+def _places(data: np.ndarray, pair: bytes) -> np.ndarray:
+    """Where the two bytes of ``pair`` follow each other."""
+    return np.flatnonzero((data[:-1] == pair[0]) & (data[1:] == pair[1]))
+
+
+@cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a file, made once in each Python process, so tasks share what it knows."""
+    return WordEncoder(tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -147,18 +185,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, shard = WordEncoder(tokenizer_file), 0, TaskContext.get().partitionId()
-        end = np.array([end_id], np.uint32)
+        encoder, before, shard = word_encoder(tokenizer_file), 0, TaskContext.get().partitionId()
         for batch in bounded(batches, "text"):
-            ids = encoder.encode(batch.column("text").to_pylist())
-            counts = [len(i) + 1 for i in ids]
-            words, offsets = pack(np.concatenate([x for i in ids for x in (i, end)]))
+            ids, counts = encoder.encode(batch.column("text"))
+            words, offsets = pack(np.insert(ids, np.cumsum(counts), end_id))
+            counts += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([before], pa.int64()),
                  pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                 pa.array([counts], pa.list_(pa.int64())), pa.array([offsets.tobytes()]), pa.array([words.tobytes()])],
+                 pa.array([counts.tolist()], pa.list_(pa.int64())), pa.array([offsets.tobytes()]), pa.array([words.tobytes()])],
                 ["shard", "before", "doc_ids", "counts", "offsets", "words"])
-            before += sum(counts)
+            before += int(counts.sum())
 
     (texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
      .mapInArrow(write, "shard int, before long, doc_ids array<long>, counts array<long>, offsets binary, words binary")
