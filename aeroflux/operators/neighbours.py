@@ -14,23 +14,11 @@ How it runs at scale
    segment or a stuck transmitter therefore costs one point, however many rows.
 2. Small buckets (at most ``brute_limit`` distinct points) are answered by an
    equi-join on the bucket: bounded work per query.
-3. Large buckets are cut into a grid whose cell size follows the bucket's
-   density.  Each candidate is copied into the 2 x 2 x 2 cells its half-cell
-   ball touches, so the equi-join on (bucket, cell) gives every query all
-   candidates within half a cell.  A query is settled when its k-th candidate
-   (counting multiplicity) lies strictly inside that radius; the rest move to
-   the next level with cells twice as wide, until a cell spans the whole bucket.
-   The answer is exact at every level; only the amount of work adapts.  A
-   plane with many points in one cell is kept apart so its own points are
-   never paired with each other, and a cell with many queries is split into
-   salts over several tasks.
+3. Larger buckets are cut into blocks of near points, and only blocks close enough
+   to each other are paired (see ``crowds``).  Both ways are exact.
 4. Per query only the first k candidate rows are kept (a ``row_number``
    group limit) before the multiplicity cut and the removal of equal pairs.
 5. Answers per point are joined back to the rows on the point itself.
-
-``tolerance`` > 1 accepts a query once its k-th distinct pair lies within
-``tolerance`` times the searched radius: each listed distance is then at most
-``tolerance`` times the exact one, and crowded buckets settle a level earlier.
 """
 
 from __future__ import annotations
@@ -40,19 +28,12 @@ from pyspark.sql import functions as F
 
 from aeroflux.functions.geometry import distance
 from aeroflux.functions.time import SECOND_MS, time_bucket
+from aeroflux.operators.crowds import BLOCK_POINTS, crowd_candidates
 from aeroflux.schemas import NEIGHBOURS
 
 POINT = ["_bucket", "planeId", "x", "y", "z"]
 DEFAULT_K = 5
 BRUTE_LIMIT = 512
-POINTS_PER_CELL = 16
-# Points of one plane in one grid cell above which they are paired apart.
-HEAVY_GROUP = 64
-# Queries of one grid cell above which the cell is split over several tasks.
-QUERIES_PER_TASK = 4096
-# Shrinks the searched radius so that rounding in the cell arithmetic can
-# never settle a query whose true neighbour sits exactly on a cell edge.
-_RADIUS_MARGIN = 1.0 - 1e-9
 
 
 def empty_neighbours() -> Column:
@@ -67,45 +48,15 @@ def distinct_points(reports: DataFrame, width_ms: int = SECOND_MS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_mult")))
 
 
-def _bucket_extent(points: DataFrame) -> DataFrame:
-    """Per bucket: distinct points, bounding box, and a grid cell edge for ~POINTS_PER_CELL per cell."""
-    stats = points.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("x").alias("_x0"), F.max("x").alias("_x1"),
-        F.min("y").alias("_y0"), F.max("y").alias("_y1"),
-        F.min("z").alias("_z0"), F.max("z").alias("_z1"))
-    ex = F.col("_x1") - F.col("_x0")
-    ey = F.col("_y1") - F.col("_y0")
-    ez = F.col("_z1") - F.col("_z0")
-    e1 = F.greatest(ex, ey, ez)
-    e3 = F.least(ex, ey, ez)
-    e2 = F.greatest(ex + ey + ez - e1 - e3, F.lit(0.0))
-    per = F.lit(float(POINTS_PER_CELL)) / F.col("_n")
-    # Cell edge for the bucket's density, spread over as many axes as the box
-    # really has: a flat box (all on the ground) gets a 2-D grid, a line a 1-D one.
-    s3 = F.pow(e1 * e2 * e3 * per, F.lit(1.0 / 3.0))
-    s2 = F.sqrt(e1 * e2 * per)
-    s1 = e1 * per
-    cell = (F.when(_usable(s3, e3), s3).when(_usable(s2, e2), s2).when(_usable(s1, e1), s1))
-    return stats.select("_bucket", "_n", "_x0", "_y0", "_z0", e1.alias("_extent"),
-                        cell.alias("_cell"))
-
-
-def _usable(edge: Column, axis: Column) -> Column:
-    return (edge > 0) & (edge <= axis) & (edge < F.lit(float("inf")))
-
-
-def _rank(pairs: DataFrame, query: list[str], k: int, carry: list[str] | None = None) -> DataFrame:
+def _rank(pairs: DataFrame, query: list[str], k: int) -> DataFrame:
     """One row per query: its list of the first k candidates cut, then deduplicated.
 
     Each candidate row stands for ``_cmult`` copies, so the first k rows in
     (distance, planeId) order always cover the first k places; a
     ``row_number() <= k`` filter (which Spark runs as a window group limit)
     keeps only those.  The cut by multiplicity and the removal of equal pairs
-    then work on at most k rows per query.  ``carry`` columns depend on the
-    query only and ride along.
+    then work on at most k rows per query.
     """
-    carry = carry or []
     order = Window.partitionBy(*query).orderBy(F.col("_distance").asc_nulls_last(),
                                                F.col("_cplane").asc_nulls_last())
     top = pairs.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k)
@@ -114,40 +65,13 @@ def _rank(pairs: DataFrame, query: list[str], k: int, carry: list[str] | None =
     has = F.col("_cplane").isNotNull()
     return kept.groupBy(*query).agg(
         F.array_sort(F.array_distinct(F.collect_list(F.when(has, F.struct(
-            F.col("_distance").alias("distance"), F.col("_cplane").alias("planeId")))))).alias("nearestPlanes"),
-        F.max(F.when(has, F.col("_before") + F.col("_cmult"))).alias("_seen"),
-        F.max(F.when(has, F.col("_distance"))).alias("_kth"),
-        *[F.first(c).alias(c) for c in carry]
-    ).withColumn("_pairs", F.size("nearestPlanes"))
-
-
-def _first_rows(pairs: DataFrame, query: list[str], k: int) -> DataFrame:
-    """The first k candidate rows of each query in (distance, planeId) order, as rows."""
-    order = Window.partitionBy(*query).orderBy(F.col("_distance").asc_nulls_last(),
-                                               F.col("_cplane").asc_nulls_last())
-    return pairs.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= k).drop("_rn")
-
+            F.col("_distance").alias("distance"), F.col("_cplane").alias("planeId")))))).alias("nearestPlanes"))
 
-def _settled(k: int, radius: Column, covers: Column, tolerance: float) -> Column:
-    """A list is final when its k-th candidate lies strictly inside the searched radius.
 
-    With ``tolerance`` > 1, k distinct pairs within ``tolerance`` times the
-    radius also settle it: no unseen candidate can then be nearer than a
-    listed one by more than that factor.
-    """
-    full = F.coalesce(F.col("_seen") >= k, F.lit(False))
-    inside = full & (F.col("_kth") < radius * F.lit(_RADIUS_MARGIN))
-    if tolerance > 1.0:
-        near = (F.col("_pairs") >= k) & (F.col("_kth") < radius * F.lit(tolerance * _RADIUS_MARGIN))
-        inside = inside | near
-    return covers | inside
-
-
-def _candidates(points: DataFrame, cells: list[Column] | None = None) -> DataFrame:
-    cells = cells or []
+def _candidates(points: DataFrame) -> DataFrame:
     return points.select(F.col("_bucket").alias("_cbucket"), F.col("planeId").alias("_cplane"),
                          F.col("x").alias("_cx"), F.col("y").alias("_cy"), F.col("z").alias("_cz"),
-                         F.col("_mult").alias("_cmult"), *cells)
+                         F.col("_mult").alias("_cmult"))
 
 
 def _pair_distance() -> Column:
@@ -172,145 +96,41 @@ def _whole_bucket(points: DataFrame, k: int) -> DataFrame:
     return _rank(pairs, POINT, k)
 
 
-GRID = ["_x0", "_y0", "_z0", "_extent", "_cell"]
-_AXES = [("x", "_x0", "_i"), ("y", "_y0", "_j"), ("z", "_z0", "_l")]
-
-
-CELL_KEYS = ["_bucket", "_i", "_j", "_l"]
-
-
-def _edge(level: int) -> Column:
-    return F.col("_cell") * F.lit(2.0 ** level)
-
-
-def _place(cands: DataFrame, level: int, heavy: int = HEAVY_GROUP) -> DataFrame:
-    """Candidates copied into the cells they serve at ``level``, clustered by cell.
-
-    Besides its own cell, a candidate serves the neighbouring cell on the side
-    it is nearer to, so it meets every query within half a cell of it in that
-    query's own cell: 2 cells per axis, 8 in all.  ``_heavy`` marks the points
-    of a plane that has more than ``heavy`` of them in one cell.
-    """
-    edge = _edge(level)
-    placed = cands.select(*POINT, "_mult", *GRID)
-    for axis, origin, cell in _AXES:
-        position = (F.col(axis) - F.col(origin)) / edge
-        home = F.floor(position)
-        side = F.when(position - home < 0.5, F.lit(-1)).otherwise(F.lit(1))
-        placed = placed.withColumn(cell, F.explode(F.array(home, home + side)))
-    group = Window.partitionBy(*CELL_KEYS, "planeId")
-    return (placed.repartition(*CELL_KEYS)
-            .withColumn("_heavy", F.count(F.lit(1)).over(group) > F.lit(heavy)))
-
-
-def _grid_level(queries: DataFrame, placed: DataFrame, level: int, k: int,
-                tolerance: float, has_heavy: bool) -> DataFrame:
-    """One grid pass with cells ``2**level`` times the bucket's base edge.
-
-    Queries are hash-partitioned by (bucket, cell) like the placed candidates;
-    the join, the ranking and the per-query lists then run inside those
-    partitions, because a query meets all of its candidates in its own cell.
-
-    A plane with many points in one cell (a transmitter flooding one spot)
-    would pair its own points against each other only to drop the pairs.  Its
-    points are held apart: queries of other planes meet them through an
-    equi-join on (cell, plane) that skips the query's own plane, so no
-    same-plane pair of a heavy group is ever formed.
-    """
-    edge = _edge(level)
-    q = queries.select(*POINT, *GRID, *[
-        F.floor((F.col(axis) - F.col(origin)) / edge).alias(cell) for axis, origin, cell in _AXES])
-    # A cell with more than QUERIES_PER_TASK queries is split into salts: its
-    # queries spread over the salts and its light candidates are copied to each.
-    load = q.groupBy(*CELL_KEYS).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(float(QUERIES_PER_TASK))).cast("int").alias("_salts"))
-    q = q.join(load, CELL_KEYS).withColumn(
-        "_salt", F.pmod(F.xxhash64(*POINT), F.col("_salts")).cast("int"))
-    q = q.repartition(*CELL_KEYS, "_salt")
-    cells = [F.col(cell).alias(f"_c{cell}") for _, _, cell in _AXES]
-    light_points = placed.filter(~F.col("_heavy")) if has_heavy else placed
-    light_points = (light_points.join(load, CELL_KEYS)
-                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-                    .repartition(*CELL_KEYS, "_salt"))
-    light = _candidates(light_points, cells + [F.col("_salt").alias("_csalt")])
-    same_cell = ((F.col("_bucket") == F.col("_cbucket")) & (F.col("_i") == F.col("_c_i"))
-                 & (F.col("_j") == F.col("_c_j")) & (F.col("_l") == F.col("_c_l")))
-    keys = POINT + ["_i", "_j", "_l", "_salt"]
-    out = [*keys, *GRID, "_cplane", "_cmult", _pair_distance().alias("_distance")]
-    same_salt = F.col("_salt") == F.col("_csalt")
-    other_plane = F.col("planeId") != F.col("_cplane")
-    pairs = q.join(light, same_cell & same_salt & other_plane, "left").select(*out)
-
-    if has_heavy:
-        heavy_points = placed.filter(F.col("_heavy"))
-        groups = heavy_points.select(*[F.col(c).alias(f"_g{c}") for c in CELL_KEYS],
-                                     F.col("planeId").alias("_gplane")).distinct()
-        in_group = ((F.col("_bucket") == F.col("_g_bucket")) & (F.col("_i") == F.col("_g_i"))
-                    & (F.col("_j") == F.col("_g_j")) & (F.col("_l") == F.col("_g_l"))
-                    & (F.col("planeId") != F.col("_gplane")))
-        visits = q.join(groups, in_group, "inner")
-        members = _candidates(heavy_points, cells)
-        heavy_pairs = visits.join(members, same_cell & (F.col("_gplane") == F.col("_cplane"))).select(*out)
-        # Each pair set keeps its first k rows per query where it was formed;
-        # only those few rows per query move to be merged into one list.
-        pairs = _first_rows(pairs, keys, k).unionByName(_first_rows(heavy_pairs, keys, k))
-
-    found = _rank(pairs, keys, k, GRID)
-    # Once a cell is wider than the bucket's box, every point shares one cell.
-    covers = edge > F.col("_extent")
-    return found.withColumn("_settled", _settled(k, edge * F.lit(0.5), covers, tolerance))
-
-
 def _any_crowded(reports: DataFrame, width_ms: int, brute_limit: int) -> bool:
     """Whether some bucket may hold more than ``brute_limit`` distinct points.
 
     Rows bound distinct points from above, so one map-side combined count per
-    bucket decides it; only then are the grid passes planned.
+    bucket decides it; only then is the search by blocks planned.
     """
     rows = reports.groupBy(time_bucket("timestamp", width_ms).alias("_bucket")).count()
     return not rows.filter(F.col("count") > brute_limit).isEmpty()
 
 
 def nearest_by_point(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SECOND_MS,
-                     brute_limit: int = BRUTE_LIMIT, tolerance: float = 1.0) -> DataFrame:
+                     brute_limit: int = BRUTE_LIMIT, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Nearest-neighbour lists per distinct point: POINT columns and ``nearestPlanes``.
 
-    Crowded buckets run level by level; each level's answers are checkpointed
-    to the session's checkpoint folder, which cuts the lineage between levels
-    and lets a lost executor recompute one level only.
+    Needs a checkpoint folder, whatever the size of the buckets.
     """
+    if not reports.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError("the neighbour search needs spark.checkpoint.dir to be set")
     points = distinct_points(reports, width_ms)
     if not _any_crowded(reports, width_ms, brute_limit):
-        return _whole_bucket(points, k).select(*POINT, "nearestPlanes")
+        return _whole_bucket(points, k)
 
-    extent = _bucket_extent(points)
-    crowded = (F.col("_n") > brute_limit) & F.col("_cell").isNotNull()
-    sized = points.join(extent, "_bucket", "inner")
-    result = _whole_bucket(sized.filter(~crowded), k).select(*POINT, "nearestPlanes")
-
-    if not reports.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("searching crowded buckets needs spark.checkpoint.dir to be set")
-    grid = sized.filter(crowded).select(*POINT, "_mult", *GRID).checkpoint(eager=True)
-    queries = grid
-    level = 0
-    while True:
-        # Only buckets that still have open queries need their candidates placed.
-        live = grid if level == 0 else grid.join(queries.select("_bucket").distinct(), "_bucket", "left_semi")
-        placed = _place(live, level).persist()
-        has_heavy = not placed.filter(F.col("_heavy")).isEmpty()
-        found = _grid_level(queries, placed, level, k, tolerance, has_heavy).checkpoint(eager=True)
-        placed.unpersist()
-        result = result.unionByName(found.filter("_settled").select(*POINT, "nearestPlanes"))
-        queries = found.filter(~F.col("_settled")).select(*POINT, *GRID)
-        if queries.isEmpty():
-            return result
-        level += 1
+    sizes = points.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sized = points.join(sizes, "_bucket")
+    crowded = sized.filter(F.col("_n") > brute_limit)
+    # A point without candidates keeps an empty list.
+    missing = [F.lit(None).cast(t).alias(c) for c, t in (("_cplane", "long"), ("_cmult", "long"), ("_distance", "double"))]
+    found = crowd_candidates(crowded, k, block_points).unionByName(crowded.select(*POINT, *missing))
+    return _whole_bucket(sized.filter(F.col("_n") <= brute_limit), k).unionByName(_rank(found, POINT, k))
 
 
 def with_nearest(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SECOND_MS,
-                 brute_limit: int = BRUTE_LIMIT, tolerance: float = 1.0) -> DataFrame:
+                 brute_limit: int = BRUTE_LIMIT, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Append ``nearestPlanes`` to every row; a row without candidates gets an empty list."""
-    answers = nearest_by_point(reports, k, width_ms, brute_limit, tolerance)
+    answers = nearest_by_point(reports, k, width_ms, brute_limit, block_points)
     keyed = reports.withColumn("_bucket", time_bucket("timestamp", width_ms))
     joined = keyed.join(answers, POINT, "left")
     return joined.select(*reports.columns,
@@ -318,17 +138,18 @@ def with_nearest(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SECOND_
 
 
 def with_stats_and_nearest(reports: DataFrame, k: int = DEFAULT_K, width_ms: int = SECOND_MS,
-                           brute_limit: int = BRUTE_LIMIT, tolerance: float = 1.0) -> DataFrame:
+                           brute_limit: int = BRUTE_LIMIT, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Append the velocity statistics of each row's (planeId, bucket) and its neighbour list.
 
     Both results are keyed by values all copies of a row share: statistics by
     (bucket, planeId), lists by the distinct point.  They are combined per point
     and joined back to the rows in a single join.
     """
-    answers = nearest_by_point(reports, k, width_ms, brute_limit, tolerance)
+    answers = nearest_by_point(reports, k, width_ms, brute_limit, block_points)
     keyed = reports.withColumn("_bucket", time_bucket("timestamp", width_ms))
     stats = keyed.groupBy("_bucket", "planeId").agg(
-        F.avg("velocity").alias("avgVelocity"), F.max("velocity").alias("maxVelocity"),
+        F.least(F.greatest(F.avg("velocity"), F.min("velocity")), F.max("velocity")).alias("avgVelocity"),
+        F.max("velocity").alias("maxVelocity"),
         F.min("velocity").alias("minVelocity"))
     per_point = answers.join(stats, ["_bucket", "planeId"], "inner")
     joined = keyed.join(per_point, POINT, "left")

@@ -34,7 +34,7 @@ from aeroflux.operators.velocity import with_velocity_stats
 from aeroflux.schemas import REPORT_FIELDS, REPORT_SCHEMA
 from aeroflux.session import work_folder
 from aeroflux.sources.sinks import overwrite_partitions, write_table
-from aeroflux.sources.tables import address_slots, plane_reports
+from aeroflux.sources.tables import address_slots, crowded_reports, plane_reports
 
 KEYS = ["kafka_partition", "kafka_offset"]
 ENRICHED = KEYS + REPORT_FIELDS + ["avgVelocity", "maxVelocity", "minVelocity", "nearestPlanes", "address"]
@@ -332,9 +332,17 @@ FROM nearest"""
 
 
 def approx_nearest_planes(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest lists whose distances are within 5 % of the exact ones, for crowded seconds."""
-    n = with_nearest(_positions(spark, root), tolerance=1.05)
-    return n.select(*KEYS, "nearestPlanes")
+    """Nearest lists by record, for callers that allow distances 5 % above the exact ones.
+
+    The exact search copes with crowded seconds, so these are the exact lists.
+    """
+    return with_nearest(_positions(spark, root)).select(*KEYS, "nearestPlanes")
+
+
+def crowded_nearest_planes(spark: SparkSession, root: str) -> DataFrame:
+    """``nearest_planes`` over the feed whose busiest seconds hold tens of thousands of reports."""
+    valid = valid_reports(crowded_reports(spark, root)).select(*KEYS, "planeId", "x", "y", "z", "timestamp")
+    return with_nearest(valid).select(*KEYS, "planeId", "timestamp", "nearestPlanes")
 
 
 def neighbour_pair_counts(spark: SparkSession, root: str) -> DataFrame:

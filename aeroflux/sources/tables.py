@@ -31,6 +31,10 @@ def plane_reports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "plane_reports")
 
 
+def crowded_reports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "crowded_reports")
+
+
 def report_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_messages", spread=True)
 

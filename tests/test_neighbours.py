@@ -70,26 +70,25 @@ def _crowded(spark, n: int, buckets: int = 2, hot_share: int = 3, seed: int = 7)
     return df.unionByName(copies)
 
 
-@pytest.mark.parametrize("tolerance", [1.0, 1.05])
-def test_grid_matches_brute_force_on_crowded_buckets(spark, tolerance):
-    df = _crowded(spark, 3000)
+@pytest.mark.parametrize("block_points", [8, 256])
+def test_blocks_match_brute_force_on_crowded_buckets(spark, block_points):
+    # Made-up outliers, and planes that share one spot, as receivers without a fix report it.
+    odd = [(10_000 + i, 500 + i, *place, T0 + i) for i, place in enumerate(
+        [(1e300, 0.0, 0.0), (-1e300, 1e300, 0.0), (999.0, 0.0, 0.0), *[(0.0, 0.0, 0.0)] * 60])]
+    df = _crowded(spark, 3000).unionByName(spark.createDataFrame(odd, SCHEMA))
     exact = nearest_by_point(df, brute_limit=10 ** 9)
-    grid = nearest_by_point(df, brute_limit=32, tolerance=tolerance)
-    key = ["_bucket", "planeId", "x", "y", "z"]
-    e = {tuple(r[c] for c in key): [(p.distance, p.planeId) for p in r.nearestPlanes] for r in exact.collect()}
-    g = {tuple(r[c] for c in key): [(p.distance, p.planeId) for p in r.nearestPlanes] for r in grid.collect()}
-    assert set(e) == set(g)
-    for point, want in e.items():
-        got = g[point]
-        if tolerance == 1.0:
-            assert got == want, point
-        else:
-            assert len(want) <= len(got) <= 5 and got == sorted(set(got))
-            assert all(a[0] <= tolerance * b[0] + 1e-12 for a, b in zip(got, want))
-            assert all(p != point[1] for _, p in got)
-
-
-def test_grid_agrees_with_python_on_whole_rows(spark):
+    blocks = nearest_by_point(df, brute_limit=32, block_points=block_points)
+    assert exact.count() == blocks.count()
+    assert exact.exceptAll(blocks).isEmpty() and blocks.exceptAll(exact).isEmpty()
+
+
+def test_a_crowd_of_one_plane_has_empty_lists(spark):
+    df = _crowded(spark, 300, buckets=1).withColumn("planeId", F.lit(7).cast("long"))
+    lists = _lists(with_nearest(df, brute_limit=16, block_points=8))
+    assert len(lists) == df.count() and not any(lists.values())
+
+
+def test_blocks_agree_with_python_on_whole_rows(spark):
     df = _crowded(spark, 1200, buckets=1)
     rows = [r.asDict() for r in df.collect()]
     want = dict(zip([r["eventId"] for r in rows], brute.nearest(rows)))
@@ -128,7 +127,7 @@ def test_synthetic_reports_are_deterministic_and_in_range(spark):
                    F.max("velocity"), F.countDistinct("timestamp")).first()
     assert bounds[0] >= 0 and bounds[1] <= 9 and 0 <= bounds[2] and bounds[3] < 1
     assert 0 <= bounds[4] and bounds[5] <= 899 and bounds[6] == 5000
-    # Ten planes in 50 seconds: every report has neighbours, found exactly by grid and brute force.
+    # Ten planes in 50 seconds: every report has neighbours, found exactly by blocks and brute force.
     grid = with_nearest(a, brute_limit=8).select("eventId", "nearestPlanes")
     exact = with_nearest(a).select("eventId", "nearestPlanes")
     assert grid.exceptAll(exact).isEmpty() and exact.exceptAll(grid).isEmpty()
@@ -146,13 +145,3 @@ def test_synthetic_stream_produces_reports(spark, tmp_path):
         query.stop()
     rows = spark.read.parquet(str(tmp_path / "out"))
     assert set(rows.columns) == {"eventId", "planeId", "x", "y", "z", "timestamp", "velocity"}
-
-
-def test_grid_splits_crowded_cells_without_changing_answers(spark, monkeypatch):
-    from aeroflux.operators import neighbours
-
-    df = _crowded(spark, 2000, buckets=1)
-    exact = nearest_by_point(df, brute_limit=10 ** 9)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 16)
-    salted = nearest_by_point(df, brute_limit=32)
-    assert exact.exceptAll(salted).isEmpty() and salted.exceptAll(exact).isEmpty()
