@@ -79,10 +79,13 @@ def _reason(required: list[str], finite: list[str], value: str = "value") -> Col
 
 
 def _split(records: DataFrame, schema: T.StructType, required: list[str], finite: list[str],
-           keep: list[str], on_reject: str = "route") -> tuple[DataFrame, DataFrame | None]:
+           keep: list[str], on_reject: str = "route",
+           also: tuple[str, Column] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """``also`` is one more reason to reject a record, with its condition."""
     decoded = _decode_once(records, schema, keep + ["value"]).select(
         *keep, "value", "_object", *[F.col("_object")[f.name].alias(f.name) for f in schema.fields])
-    tagged = decoded.withColumn("reason", _reason(required, finite))
+    reason = _reason(required, finite)
+    tagged = decoded.withColumn("reason", F.coalesce(reason, F.when(also[1], also[0])) if also else reason)
     if on_reject == "fail":
         return fail_on_rejects(tagged).select(*keep, *[f.name for f in schema.fields]), None
     if on_reject != "route":
@@ -93,15 +96,22 @@ def _split(records: DataFrame, schema: T.StructType, required: list[str], finite
     return valid, rejects
 
 
-def split_reports(records: DataFrame, keep: list[str] | None = None,
-                  on_reject: str = "route") -> tuple[DataFrame, DataFrame | None]:
+def split_reports(records: DataFrame, keep: list[str] | None = None, on_reject: str = "route",
+                  max_ahead_ms: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """(valid reports, rejects) of raw position records.
 
     A record binds when all six fields are present with the right JSON kind and
     x, y, z and velocity are finite.  Rejects carry the value as text and a reason.
+    With ``max_ahead_ms``, a report whose time is further ahead of its arrival is a reject too.
     """
     keep = RECORD_KEYS if keep is None else keep
-    return _split(records, REPORT_SCHEMA, REPORT_FIELDS, FINITE_REPORT_FIELDS, keep, on_reject)
+    if max_ahead_ms is None:
+        return _split(records, REPORT_SCHEMA, REPORT_FIELDS, FINITE_REPORT_FIELDS, keep, on_reject)
+    arrived = records.withColumn("_arrived", F.unix_millis("timestamp"))
+    ahead = F.col("timestamp") > F.col("_arrived") + F.lit(max_ahead_ms)
+    valid, rejects = _split(arrived, REPORT_SCHEMA, REPORT_FIELDS, FINITE_REPORT_FIELDS, [*keep, "_arrived"],
+                            on_reject, ("ahead_of_arrival", ahead))
+    return valid.drop("_arrived"), rejects.drop("_arrived") if rejects is not None else None
 
 
 def split_velocity_records(records: DataFrame, keep: list[str] | None = None,

@@ -40,6 +40,8 @@ from aeroflux.sources.messages import RECORD_KEYS, split_reports
 from aeroflux.sources.transport import Topics, read_topic, write_records
 
 MODES = ("micro_batch", "event_time")
+# A report further ahead of its arrival would move the watermark past all later ones.
+MAX_AHEAD_MS = 3_600_000
 
 
 def _trigger(writer, trigger: dict | None):
@@ -75,7 +77,8 @@ def velocity_stream(spark: SparkSession, topics: Topics, checkpoint: str, mode:
 
     In ``micro_batch`` mode rejected records go to ``rejects_path`` per batch.
     In ``event_time`` mode they are dropped (or stop the query with
-    ``on_reject="fail"``); run ``rejects_stream`` beside it to keep them.
+    ``on_reject="fail"``), and so are reports more than ``MAX_AHEAD_MS`` ahead of their
+    arrival; run ``rejects_stream`` with that limit beside it to keep them.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -86,13 +89,13 @@ def velocity_stream(spark: SparkSession, topics: Topics, checkpoint: str, mode:
             _batch_step(velocity_step, topics, sink_topic, rejects_path, on_reject))
         return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
-    valid, _ = split_reports(records, RECORD_KEYS, on_reject)
+    valid, _ = split_reports(records, RECORD_KEYS, on_reject, MAX_AHEAD_MS)
     timed = valid.withColumn("_event_time", F.timestamp_millis("timestamp"))
     row = F.struct(*[F.col(c) for c in RECORD_KEYS + REPORT_FIELDS])
     groups = (timed.withWatermark("_event_time", watermark)
               .groupBy(F.window("_event_time", f"{width_ms} milliseconds"), "planeId")
               .agg(F.collect_list(row).alias("_rows"),
-                   F.avg("velocity").alias("avgVelocity"),
+                   F.least(F.greatest(F.avg("velocity"), F.min("velocity")), F.max("velocity")).alias("avgVelocity"),
                    F.max("velocity").alias("maxVelocity"),
                    F.min("velocity").alias("minVelocity")))
     rows = groups.select(F.inline("_rows"), *STAT_FIELDS)
@@ -106,10 +109,10 @@ def velocity_stream(spark: SparkSession, topics: Topics, checkpoint: str, mode:
 
 def rejects_stream(spark: SparkSession, topics: Topics, checkpoint: str, path: str,
                    source_topic: str = TOPIC_REPORTS, trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, max_ahead_ms: int | None = None) -> StreamingQuery:
     """Raw position records that cannot bind, appended to a quarantine table as they arrive."""
     records = read_topic(spark, topics, source_topic, "earliest", max_files_per_trigger)
-    _, rejects = split_reports(records, RECORD_KEYS)
+    _, rejects = split_reports(records, RECORD_KEYS, max_ahead_ms=max_ahead_ms)
     writer = (rejects.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -65,6 +66,20 @@ def test_micro_batch_mode_groups_within_each_batch(spark, tmp_path):
     assert [got[i] for i in range(9)] == [150.0, 150.0, 50.0, 600.0, 10.0, 1.0, 2.0, 999.0, 3.0]
 
 
+def test_a_report_from_the_future_does_not_make_later_ones_late(spark, tmp_path):
+    topics = Topics(folder=str(tmp_path / "topics"))
+    ahead = int(time.time() * 1000) - T0 + 365 * 86_400_000  # made up: a year after it arrives
+    _stage(spark, topics, TOPIC_REPORTS, [[(9, ahead, 1.0)], *FILES])
+    jobs.velocity_stream(spark, topics, str(tmp_path / "ckpt"), mode="event_time", trigger=NOW,
+                         max_files_per_trigger=1).awaitTermination()
+    jobs.rejects_stream(spark, topics, str(tmp_path / "ckpt-rejects"), str(tmp_path / "rejects"), trigger=NOW,
+                        max_ahead_ms=jobs.MAX_AHEAD_MS).awaitTermination()
+    got = _velocities(spark, topics)
+    assert 0 not in got and got[1] == got[2] == got[4] == 300.0
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert [(r.offset, r.reason) for r in rejects] == [(0, "ahead_of_arrival")]
+
+
 def test_event_time_mode_emits_each_second_once_and_drops_late_rows(spark, tmp_path):
     topics = Topics(folder=str(tmp_path / "topics"))
     _stage(spark, topics, TOPIC_REPORTS, FILES)
