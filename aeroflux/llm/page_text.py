@@ -1,8 +1,8 @@
 """Main text of web pages by removing what a site repeats.
 
 Every page becomes a tree of elements.  A hash of each subtree (tags, classes and
-text) is counted over the pages of its host; subtrees that recur on many pages of
-one host are its template and are deleted.  Elements whose tag, role or class
+text) is counted over the pages of its host; subtrees that recur on a large share of
+them, and on ``MANY_PAGES`` at least, are its template and are deleted.  Elements whose tag, role or class
 says that they are a menu, header, footer, sidebar, notice, advert, form or
 reader comments are deleted as well, because such parts may differ from page to
 page.  A page's ``article`` (or ``main``) element is its main content: where there
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from aeroflux.llm.batches import bounded, stored
 
 MANY_PAGES = 5
+LARGE_SHARE = 0.3
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
                    r"|</?[a-zA-Z][^<]*\Z", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
@@ -170,11 +171,11 @@ def _collect(top: Element, lines: list[str], template: set[int]) -> None:
 
 
 def _count_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pages of a batch have each subtree, per host."""
+    """How many pages of a batch have each subtree, per host; a null subtree counts them all."""
     for batch in bounded(batches, "html"):
-        counts: dict[tuple[str, int], int] = {}
+        counts: dict[tuple[str, int | None], int] = {}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            for key in set(subtree_keys(parse(page or ""))):
+            for key in {None, *subtree_keys(parse(page or ""))}:
                 counts[host, key] = counts.get((host, key), 0) + 1
         yield pa.RecordBatch.from_arrays(
             [pa.array([h for h, _ in counts], pa.string()), pa.array([k for _, k in counts], pa.int64()),
@@ -196,12 +197,18 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.array([len(t) for t in texts], np.int64))], ["page_id", "url", "text", "n_chars"])
 
 
-def page_texts(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
-    """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for each page."""
+def page_texts(pages: DataFrame, many: int = MANY_PAGES, share: float = LARGE_SHARE) -> DataFrame:
+    """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for each page.
+
+    A subtree is template if at least ``many`` pages and a ``share`` of its host's have it.
+    """
     host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z]+://([^/?#:]+)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
     counted = hosted.select("host", "html").mapInArrow(_count_subtrees, "host string, subtree long, pages long")
-    recurring = counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= many)
+    counts = stored(counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= many),
+                    "subtrees")
+    hosts = counts.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
+    recurring = counts.where("subtree is not null").join(hosts, "host").where(F.col("pages") >= share * F.col("all_pages"))
     # Stored, so that the join deals the pages anew and can split a host that has very many.
     templates = stored(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
     schema = hosted.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema

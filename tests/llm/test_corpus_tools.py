@@ -185,6 +185,14 @@ def test_page_text_drops_template_and_furniture(spark):
     assert texts[6] == "T\nSame bold text" and texts[7] == texts[8] == ""
 
 
+def test_page_text_keeps_what_few_pages_of_a_large_site_share(spark):
+    page = "<body><div class=x>Seen everywhere</div><p>Story {}</p>{}"
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<h2>Introduction</h2>" if i < 6 else "")) for i in range(40)]
+    got = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in got.collect()}
+    assert texts[2] == "Story 2\nIntroduction" and texts[20] == "Story 20"
+
+
 def test_contexts_find_unseen_identifiers(spark):
     # Phone numbers made up for the test.
     seeds = [(i, f"please call me at +1 (555) 010-{i:04d} after lunch today") for i in range(30)]
