@@ -6,7 +6,10 @@ them, and on ``MANY_PAGES`` at least, are its template and are deleted.  Element
 says that they are a menu, header, footer, sidebar, notice, advert, form or
 reader comments are deleted as well, because such parts may differ from page to
 page.  A page's ``article`` (or ``main``) element is its main content: where there
-is one, only its text counts, and repeated paragraphs within it stay.
+is one, only its text counts, without the template parts within it.
+
+Pages with the same main content count as one page, so an article that a site shows
+under many addresses is not taken for template.
 
 Each block element gives one line.  Character references are decoded and white
 space within a line becomes one space.  Null and empty pages have an empty text.
@@ -103,27 +106,26 @@ def _close(stack: list[Element], tags: set[str]) -> None:
             return
 
 
-def subtree_keys(element: Element) -> Iterator[int]:
-    """Give each element the hash of its subtree; yield those outside the main content."""
-    pending, order = [(element, element.tag in MAIN)], []
+def subtree_keys(root: Element) -> set[int]:
+    """Give each element the hash of its subtree; return those of subtrees that may give text."""
+    pending, order = [(root, False)], []
     while pending:
-        here, inside = pending.pop()
-        order.append((here, inside))
-        pending += [(c, inside or c.tag in MAIN) for c in here.children if isinstance(c, Element)]
-    holds_main = set()
-    for here, inside in reversed(order):
+        here, silent = pending.pop()
+        silent = silent or here.tag in NEVER_TEXT
+        order.append((here, silent))
+        pending += [(c, silent) for c in here.children if isinstance(c, Element)]
+    keys = set()
+    for here, silent in reversed(order):
         parts = [here.tag, here.names]
-        for child in here.children:
-            parts.append(f"\1{child.key}" if isinstance(child, Element) else " ".join(child.split()))
-            if isinstance(child, Element) and (child.tag in MAIN or id(child) in holds_main):
-                holds_main.add(id(here))
+        parts += [f"\1{c.key}" if isinstance(c, Element) else " ".join(c.split()) for c in here.children]
         here.key = xxhash.xxh3_64_intdigest("\0".join(parts)) >> 1
-        if not inside and here.tag and id(here) not in holds_main and any(parts[2:]):
-            yield here.key
+        if not silent and here.tag and any(parts[2:]):
+            keys.add(here.key)
+    return keys
 
 
-def main_text(root: Element, template: set[int]) -> str:
-    """The text of a page without the subtrees in ``template`` and other site furniture."""
+def main_content(root: Element) -> list[Element]:
+    """The outermost main elements that are not in site furniture, or the whole page if it has none."""
     mains = []
     pending = [root]
     while pending:
@@ -132,9 +134,15 @@ def main_text(root: Element, template: set[int]) -> str:
             mains.append(here)
         elif here.tag not in NEVER_TEXT and not _is_chrome(here):
             pending += [c for c in reversed(here.children) if isinstance(c, Element)]
+    return mains or [root]
+
+
+def main_text(root: Element, template: set[int]) -> str:
+    """The text of a page without the subtrees in ``template`` and other site furniture."""
     lines: list[str] = []
-    for main in mains or [root]:
-        _collect(main, lines, set() if mains else template)
+    for main in main_content(root):
+        if main.key not in template:
+            _collect(main, lines, template)
     return "\n".join(lines)
 
 
@@ -170,16 +178,21 @@ def _collect(top: Element, lines: list[str], template: set[int]) -> None:
     finish()
 
 
-def _count_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pages of a batch have each subtree, per host; a null subtree counts them all."""
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The subtrees of each page, with its host and a hash of its main content; a null
+    subtree stands for the page itself."""
     for batch in bounded(batches, "html"):
-        counts: dict[tuple[str, int | None], int] = {}
+        hosts, subtrees, contents = [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            for key in {None, *subtree_keys(parse(page or ""))}:
-                counts[host, key] = counts.get((host, key), 0) + 1
+            root = parse(page or "")
+            keys = [None, *subtree_keys(root)]
+            content = xxhash.xxh3_64_intdigest(" ".join(str(m.key) for m in main_content(root))) >> 1
+            hosts += [host] * len(keys)
+            subtrees += keys
+            contents += [content] * len(keys)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([h for h, _ in counts], pa.string()), pa.array([k for _, k in counts], pa.int64()),
-             pa.array(list(counts.values()), pa.int64())], ["host", "subtree", "pages"])
+            [pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64()), pa.array(contents, pa.int64())],
+            ["host", "subtree", "content"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +202,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = parse(page or "")
             known = set(template or ())
             if known:
-                for _ in subtree_keys(root):
-                    pass
+                subtree_keys(root)
             texts.append(main_text(root, known))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
@@ -204,11 +216,12 @@ def page_texts(pages: DataFrame, many: int = MANY_PAGES, share: float = LARGE_SH
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z]+://([^/?#:]+)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host.alias("host"))
-    counted = hosted.select("host", "html").mapInArrow(_count_subtrees, "host string, subtree long, pages long")
-    counts = stored(counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= many),
-                    "subtrees")
+    found = hosted.select("host", "html").mapInArrow(_subtrees, "host string, subtree long, content long")
+    counts = stored(found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
+                    .where(F.col("pages") >= many), "subtrees")
     hosts = counts.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
-    recurring = counts.where("subtree is not null").join(hosts, "host").where(F.col("pages") >= share * F.col("all_pages"))
+    recurring = counts.where("subtree is not null").join(hosts, "host").where(
+        F.col("pages") >= share * F.col("all_pages"))
     # Stored, so that the join deals the pages anew and can split a host that has very many.
     templates = stored(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")), "templates")
     schema = hosted.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema

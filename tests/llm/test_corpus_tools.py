@@ -193,6 +193,16 @@ def test_page_text_keeps_what_few_pages_of_a_large_site_share(spark):
     assert texts[2] == "Story 2\nIntroduction" and texts[20] == "Story 20"
 
 
+def test_page_text_drops_template_within_articles(spark):
+    page = "<article><h1>Story {}</h1><div class=box>Get the app</div><p>Told {}</p>{}</article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, i, "<p>To be continued" if i < 6 else "")) for i in range(30)]
+    rows += [(i, f"http://a.example/0?from={i}", rows[0][2]) for i in range(30, 60)]
+    got = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in got.collect()}
+    assert texts[20] == "Story 20\nTold 20"
+    assert texts[0] == texts[50] == "Story 0\nTold 0\nTo be continued"  # one story under many addresses
+
+
 def test_contexts_find_unseen_identifiers(spark):
     # Phone numbers made up for the test.
     seeds = [(i, f"please call me at +1 (555) 010-{i:04d} after lunch today") for i in range(30)]
