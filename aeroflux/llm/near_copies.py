@@ -4,11 +4,12 @@ A document's set holds its distinct shingles of three words.  Two documents are
 linked if their sets have a Jaccard similarity of at least ``SIMILARITY`` per
 cent; links make components.
 
-1. Each set gets two small collections of ``BANDS`` bands of ``ROWS`` minima.  A
-   table key is a band of the first collection together with one of the second,
-   so 2 * BANDS bands of minima serve BANDS ** 2 tables, where separate tables
-   would need BANDS ** 2 times the minima.  A pair at the limit of 85 % shares
-   no key with a chance of 0.00015, a closer pair with less.
+1. Each set gets two small collections of bands of ``ROWS`` minima.  A table key
+   is a band of the first collection together with one of the second, so 2 * n
+   bands of minima serve n ** 2 tables, where separate tables would need n ** 2
+   times the minima.  There are as many bands as it takes for a pair at the limit
+   of similarity to share no key with a chance of ``MISSED`` at most: 10 for 85 %,
+   14 for 80 %.  A closer pair is missed with less.
 2. Documents with equal sets are one from here on, so copies cost nothing.
    Sets that share a key are candidates.  Each batch names one set per key, so
    even a key that a third of all sets share is a few rows.
@@ -24,6 +25,7 @@ apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +39,10 @@ from aeroflux.llm.words import FOLDED_WORDS, hash_words, mix, window_hashes
 
 SHINGLE = 3
 SIMILARITY = 85
-BANDS = 10
+MISSED = 0.00015
 ROWS = 3
 BLOCK_SHINGLES = 1_000_000
+KEYS_AT_ONCE = 250_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,19 +73,25 @@ def minima(hashes: np.ndarray, starts: np.ndarray, count: int) -> Iterator[np.nd
         yield np.minimum.reduceat((hashes ^ add) * (times | np.uint64(1)), starts)
 
 
-def _sketches(shingle: int):
+def bands_for(similarity: int) -> int:
+    """How many bands a collection needs for pairs of ``similarity`` per cent."""
+    apart = max(1 - (similarity / 100) ** ROWS, 1e-9)
+    return math.ceil(math.log(MISSED / 2) / math.log(apart))
+
+
+def _sketches(shingle: int, n_bands: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             hashes, bounds = shingle_sets(batch.column("text"), shingle)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
             names = np.zeros(batch.num_rows, np.int64)
-            bands = np.zeros((batch.num_rows, 2 * BANDS), np.uint64)
+            bands = np.zeros((batch.num_rows, 2 * n_bands), np.uint64)
             if len(full):
                 starts = bounds[:-1][full]
                 total = np.add.reduceat(mix(hashes), starts) * _STEP + sizes[full].astype(np.uint64)
                 names[full] = mix(total).view(np.int64)
-                for k, least in enumerate(minima(hashes, starts, 2 * BANDS * ROWS)):
+                for k, least in enumerate(minima(hashes, starts, 2 * n_bands * ROWS)):
                     bands[full, k // ROWS] = mix(bands[full, k // ROWS] * _STEP + least)
             packed = [row.tobytes() if size else None for row, size in zip(bands, sizes)]
             yield pa.RecordBatch.from_arrays(
@@ -93,24 +102,26 @@ def _sketches(shingle: int):
     return sketch
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per table key of a batch with the first set that has it; each other set
-    of the key gets a row that links it to that first one."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        sets = batch.column("set_id").to_numpy()
-        bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64).reshape(-1, 2 * BANDS)
-        left, right = bands[:, :BANDS, None] * _STEP, bands[:, None, BANDS:]
-        places = np.arange(BANDS * BANDS, dtype=np.uint64).reshape(1, BANDS, BANDS)
-        keys = mix(left + right + places).reshape(len(sets), -1)
-        found, first, of = np.unique(keys, return_index=True, return_inverse=True)
-        leaders = sets[first // (BANDS * BANDS)]
-        links = np.unique(np.stack([np.repeat(sets, BANDS * BANDS), leaders[of.ravel()]], 1), axis=0)
-        links = links[links[:, 0] != links[:, 1]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[found.view(np.int64), links[:, 0]]), pa.array(np.r_[leaders, links[:, 0]]),
-             pa.array(np.r_[leaders, links[:, 1]])], ["key", "a", "b"])
+def _shared_keys(n_bands: int):
+    def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per table key of a batch with the first set that has it; each other set
+        of the key gets a row that links it to that first one."""
+        at_once = max(1, KEYS_AT_ONCE // n_bands ** 2)
+        for batch in (b.slice(start, at_once) for b in batches for start in range(0, b.num_rows, at_once)):
+            sets = batch.column("set_id").to_numpy()
+            bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64).reshape(-1, 2 * n_bands)
+            left, right = bands[:, :n_bands, None] * _STEP, bands[:, None, n_bands:]
+            places = np.arange(n_bands * n_bands, dtype=np.uint64).reshape(1, n_bands, n_bands)
+            keys = mix(left + right + places).reshape(len(sets), -1)
+            found, first, of = np.unique(keys, return_index=True, return_inverse=True)
+            leaders = sets[first // (n_bands * n_bands)]
+            links = np.stack([np.repeat(sets, n_bands * n_bands), leaders[of.ravel()]], 1)
+            links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[found.view(np.int64), links[:, 0]]), pa.array(np.r_[leaders, links[:, 0]]),
+                 pa.array(np.r_[leaders, links[:, 1]])], ["key", "a", "b"])
+
+    return shared_keys
 
 
 def _links_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +212,14 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMIL
     doc_id it is connected with), ``kept`` (is that its own) and ``text_key``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64(F.col("text").cast("string")).alias("text_key"))
+    n_bands = bands_for(similarity)
     sketches = stored(texts.mapInArrow(
-        _sketches(shingle), "doc_id long, text_key long, n_shingles long, set_id long, bands binary"), "sketches")
+        _sketches(shingle, n_bands), "doc_id long, text_key long, n_shingles long, set_id long, bands binary"),
+        "sketches")
     sets = stored(sketches.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key", "n_shingles", "bands")).alias("one")),
         "sets")
-    keys = sets.select("set_id", "one.bands").mapInArrow(_shared_keys, "key long, a long, b long")
+    keys = sets.select("set_id", "one.bands").mapInArrow(_shared_keys(n_bands), "key long, a long, b long")
     candidates = connected_components(
         keys.repartition("key").sortWithinPartitions("key").mapInArrow(_links_of_keys, "a long, b long"))
 

@@ -30,8 +30,8 @@ def lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_copies(docs)
+    """Keep one document of each group that shares 80 % of its runs of five words."""
+    return drop_near_copies(docs, shingle=5, similarity=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
