@@ -11,7 +11,7 @@ without its country sign.  So their finds are the seeds of a bootstrap:
    mention is believed as far as the patterns around it are trusted.  Both are
    scored in turn, for a few rounds.
 3. Mentions that are believed, and that could be of that kind by their digits,
-   are personal data too.
+   are personal data too.  So are mentions of a seed in another notation.
 
 A pattern needs ``SUPPORT`` different seeds, so copies of one text teach nothing.
 Spans are in code points, with an exclusive end.  Null and empty texts have none.
@@ -86,6 +86,13 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def value_of(kind: int, text: str) -> str:
+    """What all notations of an identifier have in common."""
+    if kind:
+        return digits_of(text)
+    return re.sub(r"[(\[]at[)\]]", "@", re.sub(r"[(\[]dot[)\]]", ".", text.lower())).replace(" ", "")
+
+
 def _octet(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) <= 3 and int(part or 0) <= 255
@@ -143,7 +150,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
             others = [(*m, False) for m in mentions(text or "", spans)]
             seen.append([{"kind": k, "start": s, "end": e, "seed": seed, "patterns": contexts(text, s, e),
-                          "value": digits_of(text[s:e]) if k else re.sub(r"\W", "", text[s:e].lower())}
+                          "value": value_of(k, text[s:e])}
                          for k, s, e, seed in [*((*s, True) for s in spans), *others]])
         first = (uuid.uuid4().int >> 65) & ~0xFFFFFFFF
         yield pa.RecordBatch.from_arrays(
@@ -152,7 +159,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def believed(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``kind`` and ``value`` of mentions that the graph of patterns supports."""
+    """``kind`` and ``value`` of the seeds and of mentions that the graph of patterns supports."""
     graph = stored(seen.select("kind", "value", "seed", F.explode("patterns").alias("pattern"))
                    .groupBy("kind", "value", "pattern").agg(F.max("seed").alias("seed")), "graph")
     # How many different strings, of whatever kind, each pattern surrounds.
@@ -167,7 +174,8 @@ def believed(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             F.max("seed").alias("seed"), F.sum(F.log1p(-F.col("trust"))).alias("doubt")).select(
             "kind", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp("doubt")).alias("belief")),
             "beliefs")
-    return beliefs.where(~F.col("seed") & (F.col("belief") >= BELIEVED)).select("kind", "value")
+    seeds = seen.where("seed").select("kind", "value")
+    return beliefs.where(F.col("belief") >= BELIEVED).select("kind", "value").union(seeds).distinct()
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
