@@ -13,7 +13,9 @@ without its country sign.  So their finds are the seeds of a bootstrap:
 3. Mentions that are believed, and that could be of that kind by their digits,
    are personal data too.  So are mentions of a seed in another notation.
 
-A pattern needs ``SUPPORT`` different seeds, so copies of one text teach nothing.
+A pattern counts once it surrounds ``SUPPORT`` different seeds or believed mentions,
+so copies of one text teach nothing, and what one round finds leads the next to new
+patterns.
 Spans are in code points, with an exclusive end.  Null and empty texts have none.
 Repeated documents are judged one by one.
 """
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroflux.llm.batches import bounded, stored
@@ -160,22 +162,22 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def believed(seen: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``kind`` and ``value`` of the seeds and of mentions that the graph of patterns supports."""
-    graph = stored(seen.select("kind", "value", "seed", F.explode("patterns").alias("pattern"))
-                   .groupBy("kind", "value", "pattern").agg(F.max("seed").alias("seed")), "graph")
-    # How many different strings, of whatever kind, each pattern surrounds.
-    sizes = graph.groupBy("pattern").agg(F.count("*").alias("strings"), F.count_if("seed").alias("seeds")).where(
-        F.col("seeds") >= SUPPORT)
+    seeds = stored(seen.where("seed").select("kind", "value").distinct().withColumn("belief", F.lit(1.0)), "seeds")
+    graph = stored(seen.select("kind", "value", F.explode("patterns").alias("pattern")).distinct(), "graph")
+    # How many different strings, of whatever kind, each pattern surrounds.  With fewer than SUPPORT it never counts.
+    sizes = graph.groupBy("pattern").agg(F.count("*").alias("strings")).where(F.col("strings") >= SUPPORT)
     graph = stored(graph.join(sizes, "pattern"), "graph")
-    beliefs = graph.select("kind", "value", "seed").distinct().withColumn("belief", F.col("seed").cast("double"))
+    beliefs = seeds
     for _ in range(rounds):
-        trust = (graph.drop("seed").join(beliefs, ["kind", "value"]).groupBy("pattern", "kind")
-                 .agg((F.sum("belief") / (F.first("strings") + 1)).alias("trust")))
-        beliefs = stored(graph.join(trust, ["pattern", "kind"]).groupBy("kind", "value").agg(
-            F.max("seed").alias("seed"), F.sum(F.log1p(-F.col("trust"))).alias("doubt")).select(
-            "kind", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp("doubt")).alias("belief")),
-            "beliefs")
-    seeds = seen.where("seed").select("kind", "value")
-    return beliefs.where(F.col("belief") >= BELIEVED).select("kind", "value").union(seeds).distinct()
+        trust = (graph.join(beliefs, ["kind", "value"]).groupBy("pattern", "kind")
+                 .agg((F.sum("belief") / (F.first("strings") + 1)).alias("trust"),
+                      F.count_if(F.col("belief") >= BELIEVED).alias("known"))
+                 .withColumn("known", F.sum("known").over(Window.partitionBy("pattern")))
+                 .where(F.col("known") >= SUPPORT))
+        found = graph.join(trust, ["pattern", "kind"]).groupBy("kind", "value").agg(
+            (1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("belief"))
+        beliefs = stored(seeds.union(found.join(seeds, ["kind", "value"], "left_anti")), "beliefs")
+    return beliefs.where(F.col("belief") >= BELIEVED).select("kind", "value")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
