@@ -18,8 +18,10 @@ Lookups repeat when a task is retried, so resolvers must be idempotent.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
-from urllib.parse import urlencode
+from http.client import HTTPConnection, HTTPSConnection
+from urllib.parse import urlencode, urlsplit
 
 import pandas as pd
 
@@ -82,26 +84,61 @@ class SlotResolver:
 class HttpGeocoder:
     """Client of a geocoding service answering ``GET /geocode?latitude=..&longitude=..``.
 
-    The reply body is the address.  It is created on the executor, keeps one
-    connection pool per task, times out, and is closed when the task ends.
+    The reply body is the address.  It is created on the executor and keeps one connection open
+    from request to request, until the service closes it, a request fails or the task ends.
     """
 
-    def __init__(self, base_url: str, timeout_s: float = 5.0):
-        self.base_url = base_url.rstrip("/")
-        self.timeout_s = timeout_s
-        self._opener = None
+    def __init__(self, base_url: str, timeout_s: float = 5.0, connect: Callable | None = None):
+        url = urlsplit(base_url)
+        self.address, self.path, self.timeout_s = url.netloc, url.path.rstrip("/"), timeout_s
+        self.connect = connect or (HTTPSConnection if url.scheme == "https" else HTTPConnection)
+        self._open = None
 
     def lookup(self, latitude: float, longitude: float) -> str | None:
-        import urllib.request
-
-        if self._opener is None:
-            self._opener = urllib.request.build_opener()
         query = urlencode({"latitude": repr(float(latitude)), "longitude": repr(float(longitude))})
-        with self._opener.open(f"{self.base_url}/geocode?{query}", timeout=self.timeout_s) as reply:
-            return reply.read().decode("utf-8")
+        if self._open is None:
+            self._open = self.connect(self.address, timeout=self.timeout_s)
+        try:
+            self._open.request("GET", f"{self.path}/geocode?{query}")
+            reply = self._open.getresponse()
+            body = reply.read()  # to the end, or the connection could not be used again
+        except Exception:
+            self.close()
+            raise
+        if reply.status != 200:
+            raise ConnectionError(f"the geocoder answered {reply.status}")
+        return body.decode("utf-8")
+
+    def close(self) -> None:
+        if self._open is not None:
+            self._open.close()
+            self._open = None
+
+
+class Retrying:
+    """A resolver that asks again when a request fails, waiting longer each time.
+
+    A ``LookupError`` says that the service has no address, so it is not asked again.
+    """
+
+    def __init__(self, resolver: object, attempts: int = 3, pause_s: float = 0.2):
+        self.resolver, self.attempts, self.pause_s = resolver, attempts, pause_s
+
+    def lookup(self, latitude: float, longitude: float) -> str | None:
+        for attempt in range(1, self.attempts + 1):
+            try:
+                return self.resolver.lookup(latitude, longitude)
+            except LookupError:
+                raise
+            except Exception:
+                if attempt == self.attempts:
+                    raise
+                time.sleep(self.pause_s * attempt)
 
     def close(self) -> None:
-        self._opener = None
+        close = getattr(self.resolver, "close", None)
+        if close is not None:
+            close()
 
 
 def slot_resolver_factory(slots: DataFrame) -> Callable[[], SlotResolver]:
@@ -161,5 +198,5 @@ def with_address(df: DataFrame, resolver_factory: Callable[[], object], per_row:
     return df.withColumn(name, lookup(F.col("x"), F.col("y")))
 
 
-__all__ = ["HttpGeocoder", "SlotResolver", "country_table", "lookup_failures", "slot_resolver_factory",
+__all__ = ["HttpGeocoder", "Retrying", "SlotResolver", "country_table", "lookup_failures", "slot_resolver_factory",
            "truncated_sum", "with_address", "with_country", "with_slot"]

@@ -17,9 +17,12 @@ from aeroflux.functions.slots import coordinate_slot, geocode_request
 from aeroflux.functions.time import MINUTE_MS, SECOND_MS, bucket_start, event_time, time_bucket, utc_day
 from aeroflux.functions.wire import decode_value, encode_value
 from aeroflux.operators import reports as rep
+from aeroflux.operators.address_book import update_address_book
 from aeroflux.operators.conform import conform_reports as conform
 from aeroflux.operators.conform import valid_reports
-from aeroflux.operators.lookup import lookup_failures, with_country
+from aeroflux.operators.corrections import correct_statistics, is_late, publish_statistics
+from aeroflux.operators.itinerary import itineraries
+from aeroflux.operators.lookup import lookup_failures, slot_resolver_factory, with_country
 from aeroflux.operators.neighbours import (
     closest_approach,
     lonely_flags,
@@ -216,6 +219,21 @@ FROM (SELECT *, {SLOT_SQL} AS slot FROM valid) p
 LEFT JOIN address_slots a ON a.slot = p.slot AND p.slot >= 0"""
 
 
+def address_book(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Each distinct coordinate with its address and reports, looked up once and stored at ``path``.
+
+    Without ``path`` the book is a new one in the work folder.
+    """
+    factory = slot_resolver_factory(address_slots(spark, root))
+    return update_address_book(_valid(spark, root), path or work_folder(spark, "address-book"), factory)
+
+
+ADDRESS_BOOK_SQL = f"""WITH {VALID_REPORTS_SQL},
+places AS (SELECT x + 0.0 AS x, y + 0.0 AS y, count(*) AS reports FROM valid GROUP BY ALL)
+SELECT p.x, p.y, a.address, p.reports FROM (SELECT *, {SLOT_SQL} AS slot FROM places) p
+LEFT JOIN address_slots a ON a.slot = p.slot AND p.slot >= 0"""
+
+
 def geocode_requests(spark: SparkSession, root: str) -> DataFrame:
     """The request path each valid report would send to an external geocoder."""
     return _valid(spark, root).select(*KEYS, geocode_request().alias("request"))
@@ -238,6 +256,43 @@ SELECT hour, count(*) AS reports, count(*) FILTER (WHERE delay_ms > 1000) AS lat
 FROM d GROUP BY hour"""
 
 
+def late_report_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each plane-second's velocity statistics, then correct those that late reports reached."""
+    path = work_folder(spark, "statistics")
+    valid = _valid(spark, root).select("planeId", "timestamp", "velocity", "ingest_ts")
+    publish_statistics(valid.filter(~is_late()), path)
+    return correct_statistics(valid.filter(is_late()), path)
+
+
+LATE_REPORT_CORRECTIONS_SQL = f"""WITH {VALID_REPORTS_SQL},
+d AS (SELECT *, (epoch_us(ingest_ts) // 1000) - timestamp > 60000 AS late FROM valid)
+SELECT planeId, bucket, count(*) FILTER (WHERE late) AS late_reports,
+       avg(velocity) FILTER (WHERE NOT late) AS published_avg, max(velocity) FILTER (WHERE NOT late) AS published_max,
+       min(velocity) FILTER (WHERE NOT late) AS published_min,
+       avg(velocity) AS corrected_avg, max(velocity) AS corrected_max, min(velocity) AS corrected_min
+FROM d GROUP BY planeId, bucket HAVING bool_or(late)"""
+
+
+def plane_itinerary(spark: SparkSession, root: str) -> DataFrame:
+    """The addresses that each plane passed through, in order, with times of entry and exit."""
+    order = [*KEYS, "topic"]
+    valid = _valid(spark, root).select("planeId", "timestamp", *order, "x", "y")
+    return itineraries(with_country(valid, address_slots(spark, root)), order)
+
+
+PLANE_ITINERARY_SQL = f"""WITH {VALID_REPORTS_SQL},
+placed AS (SELECT p.*, a.address FROM (SELECT *, {SLOT_SQL} AS slot FROM valid) p
+           LEFT JOIN address_slots a ON a.slot = p.slot AND p.slot >= 0),
+moves AS (SELECT *, row_number() OVER w = 1 OR address IS DISTINCT FROM lag(address) OVER w AS moved FROM placed
+          WINDOW w AS (PARTITION BY planeId ORDER BY timestamp, kafka_partition, kafka_offset, topic)),
+stays AS (SELECT *, sum(CAST(moved AS BIGINT)) OVER (
+            PARTITION BY planeId ORDER BY timestamp, kafka_partition, kafka_offset, topic ROWS UNBOUNDED PRECEDING) AS stay
+          FROM moves)
+SELECT planeId, CAST(stay AS BIGINT) AS stay, max(address) AS address, min(timestamp) AS first_ts,
+       max(timestamp) AS last_ts, count(*) AS reports
+FROM stays GROUP BY planeId, stay"""
+
+
 def plane_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per plane: volume, first and last report, active seconds and speed."""
     return rep.plane_activity(_valid(spark, root))

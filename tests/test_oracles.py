@@ -23,6 +23,9 @@ CASES = [
     (reports.country_report_counts, reports.COUNTRY_REPORT_COUNTS_SQL),
     (reports.address_lookup_failures, reports.ADDRESS_LOOKUP_FAILURES_SQL),
     (reports.late_report_stats, reports.LATE_REPORT_STATS_SQL),
+    (reports.address_book, reports.ADDRESS_BOOK_SQL),
+    (reports.late_report_corrections, reports.LATE_REPORT_CORRECTIONS_SQL),
+    (reports.plane_itinerary, reports.PLANE_ITINERARY_SQL),
     (reports.plane_activity, reports.PLANE_ACTIVITY_SQL),
     (reports.busiest_seconds, reports.BUSIEST_SECONDS_SQL),
     (reports.pair_distances, reports.PAIR_DISTANCES_SQL),
