@@ -19,7 +19,7 @@ LATE_AFTER_MS = 60_000
 
 def is_late(arrival: str = "ingest_ts", limit_ms: int = LATE_AFTER_MS) -> Column:
     """Whether a report arrived more than ``limit_ms`` after its event time."""
-    return F.unix_millis(arrival) - F.col("timestamp") > limit_ms
+    return F.col("timestamp") < F.unix_millis(arrival) - limit_ms
 
 
 def _sums(reports: DataFrame) -> DataFrame:
