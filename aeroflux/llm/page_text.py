@@ -1,12 +1,14 @@
 """Main text of web pages by removing what a site repeats.
 
-Every page becomes a tree of elements.  A hash of each subtree (tags, classes and
+Every page becomes a tree of elements.  A hash of each block's subtree (tags, classes and
 text) is counted over the pages of its host; subtrees that recur on a large share of
 them, and on ``MANY_PAGES`` at least, are its template and are deleted.  Elements whose tag, role or class
 says that they are a menu, header, footer, sidebar, notice, advert, form or
 reader comments are deleted as well, because such parts may differ from page to
 page.  A page's ``article`` (or ``main``) element is its main content: where there
-is one, only its text counts, without the template parts within it.
+is one, only its text counts, without the template parts within it.  There, words within a
+line, headings and single entries of lists and tables are never template, and only containers
+with a name of their own for such parts are deleted for it.
 
 Pages with the same main content count as one page, so an article that a site shows
 under many addresses is not taken for template.
@@ -33,9 +35,11 @@ from aeroflux.llm.batches import bounded, stored
 
 MANY_PAGES = 5
 LARGE_SHARE = 0.3
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
-                   r"|</?[a-zA-Z][^<]*\Z", re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+# A quote opens a value only after "=".  What has no end goes on to the end of the page, so nothing is read twice.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)"
+                   r"|<[!?][^>]*+(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?")
+NAMING = {"class", "id", "role", "hidden"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
@@ -46,6 +50,13 @@ CHROME = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|ban
                     r"navigation|menu|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|notice|popup|modal|"
                     r"newsletter|subscribe|comments?|disqus|respond|replies|share|social|related|search|complementary|"
                     r"contentinfo)(?:$|[\s_-])", re.I)
+# Names of such parts within the main content, where a word may also belong to the subject.
+CHROME_WITHIN = re.compile(r"(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|"
+                           r"breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|"
+                           r"disqus|respond|replies|share|social|related|complementary|contentinfo)"
+                           r"(?:[_-](?:area|banner|bar|box|buttons?|container|form|links|list|posts|slot|unit|widget|wrapper))?",
+                           re.I)
+CONTAINERS = set("aside blockquote details dialog div dl fieldset figure footer form menu nav ol p section table ul".split())
 MAIN = {"article", "main"}
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -86,7 +97,7 @@ def parse(page: str) -> Element:
             continue
         if tag in BLOCKS:
             _close(stack, CLOSED_BY.get(tag, {"p"}))
-        names = " ".join(m[2] or m[3] or m[4] or m[1] for m in ATTRIBUTE.finditer(found[3]))
+        names = " ".join(m[2] or m[3] or m[4] or m[1] for m in ATTRIBUTE.finditer(found[3]) if m[1].lower() in NAMING)
         element = Element(tag, names)
         stack[-1].children.append(element)
         if tag in RAW:
@@ -107,7 +118,7 @@ def _close(stack: list[Element], tags: set[str]) -> None:
 
 
 def subtree_keys(root: Element) -> set[int]:
-    """Give each element the hash of its subtree; return those of subtrees that may give text."""
+    """Give each element the hash of its subtree; return those of blocks that may give text."""
     pending, order = [(root, False)], []
     while pending:
         here, silent = pending.pop()
@@ -119,7 +130,7 @@ def subtree_keys(root: Element) -> set[int]:
         parts = [here.tag, here.names]
         parts += [f"\1{c.key}" if isinstance(c, Element) else " ".join(c.split()) for c in here.children]
         here.key = xxhash.xxh3_64_intdigest("\0".join(parts)) >> 1
-        if not silent and here.tag and any(parts[2:]):
+        if not silent and here.tag in BLOCKS and any(parts[2:]):
             keys.add(here.key)
     return keys
 
@@ -150,6 +161,16 @@ def _is_chrome(element: Element) -> bool:
     return bool(element.names) and element.tag not in ("html", "body") and bool(CHROME.search(element.names))
 
 
+def _goes(element: Element, template: set[int], within_main: bool) -> bool:
+    """Whether an element is left out with all that it holds."""
+    if element.tag in NEVER_TEXT:
+        return True
+    if within_main:
+        return element.tag in CONTAINERS and (
+            element.key in template or element.tag != "p" and any(map(CHROME_WITHIN.fullmatch, element.names.split())))
+    return element.key in template or element.tag == "header" or _is_chrome(element)
+
+
 def _collect(top: Element, lines: list[str], template: set[int]) -> None:
     """Add the lines below ``top``, in page order and without recursion."""
     line: list[str] = []
@@ -169,8 +190,7 @@ def _collect(top: Element, lines: list[str], template: set[int]) -> None:
             line.append(item)
         elif item.tag == "br":
             line.append(" ")
-        elif item is top or not (item.tag in NEVER_TEXT or item.key in template or _is_chrome(item)
-                                 or item.tag == "header" and top.tag not in MAIN):
+        elif item is top or not _goes(item, template, top.tag in MAIN):
             if item.tag in BLOCKS:
                 finish()
                 pending.append(None)
