@@ -13,6 +13,7 @@ lose the same lines.  A null doc_id comes before all others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from aeroflux.llm.words import WordRule, hash_words, window_hashes
 
 LINES_IN_WINDOW = 3
 LINES = WordRule(b"\r\n")
+WITH_END = re.compile(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+")
+LAST_END = re.compile(r"(?:\r\n|\r|\n)\Z")
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,17 +57,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_lines(text: str, places: list[int]) -> tuple[str, int, int]:
     """``text`` without the lines that the windows at ``places`` cover, its number
-    of non-empty lines, and how many of them went."""
+    of non-empty lines, and how many of them went.  A line goes with its end; the others keep theirs."""
     gone = {p + k for p in places for k in range(LINES_IN_WINDOW)}
-    kept, at = [], 0
-    for line in text.replace("\r", "\n").split("\n") if "\r" in text else text.split("\n"):
-        if not line:
+    kept, at, line = [], 0, ""
+    for line in WITH_END.findall(text):
+        filled = line[0] not in "\r\n"
+        if not filled or at not in gone:
             kept.append(line)
-            continue
-        if at not in gone:
-            kept.append(line)
-        at += 1
-    return "\n".join(kept), at, len(gone)
+        at += filled
+    left = "".join(kept)
+    if at - 1 in gone and line[-1] not in "\r\n":
+        left = LAST_END.sub("", left)  # the text still ends without a line end
+    return left, at, len(gone)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
