@@ -157,7 +157,7 @@ class WordEncoder:
         ended = {}
         for word in words:
             stem = word.rstrip(string.punctuation)
-            if len(stem) < len(word) and stem.strip().lower().isalpha():  # some capitals become a letter and a mark
+            if len(stem) < len(word) and stem.removeprefix(" ").lower().isalpha():  # some capitals become a letter and a mark
                 ended[word] = stem, word[len(stem):]
         new = {part for parts in ended.values() for part in parts}
         new.update(filterfalse(ended.__contains__, words))
