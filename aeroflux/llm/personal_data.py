@@ -24,7 +24,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +42,15 @@ BELIEVED = 0.8
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match begins where a number does, so long numbers are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 NUMBER = re.compile(r"\(?[0-9][0-9().\x20/-]*[0-9]")
-SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]+)+")
+AT_SIGN = re.compile(r"@")
+SPELLED_AT = re.compile(r" ?(?:\(at\)|\[at\]|@) ?")
+SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]+)+")
 WORDS_AROUND = re.compile(r"\w+|[^\w\s]")
 CONTEXT = 40
 
@@ -60,18 +65,18 @@ def digits_of(text: str) -> str:
     return "".join(DIGIT.findall(text))
 
 
-def emails(text: str) -> Iterator[tuple[int, int]]:
+def emails(text: str, sign: re.Pattern = AT_SIGN, domain: re.Pattern = DOMAIN) -> Iterator[tuple[int, int]]:
     """Leftmost addresses.  Only the text around an at sign is looked at."""
-    passed, at = 0, text.find("@")
-    while at >= 0:
-        start = at
+    passed, at = 0, sign.search(text)
+    while at:
+        start = at.start()
         while start > passed and text[start - 1] in LOCAL:
             start -= 1
-        domain = DOMAIN.match(text, at + 1) if start < at else None
-        if domain:
-            passed = domain.end()
+        found = domain.match(text, at.end()) if start < at.start() else None
+        if found:
+            passed = found.end()
             yield start, passed
-        at = text.find("@", max(at + 1, passed))
+        at = sign.search(text, found.end() if found else at.end())
 
 
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
@@ -102,13 +107,16 @@ def _octet(part: str) -> bool:
 
 def mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """Strings outside ``known`` that could be an identifier, with the kind they could be."""
+    # Spans of different kinds may overlap, so each start goes with the furthest end up to it.
     taken = sorted((s, e) for _, s, e in known)
+    starts, ends = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
 
     def free(start: int, end: int) -> bool:
-        return not any(a < end and start < b for a, b in taken)
+        before = bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
 
     if "@" in text or "at)" in text or "at]" in text:
-        yield from ((0, *m.span()) for m in SPELLED.finditer(text) if free(*m.span()))
+        yield from ((0, *span) for span in emails(text, SPELLED_AT, SPELLED_DOMAIN) if free(*span))
     for m in NUMBER.finditer(text) if DIGIT.search(text) else ():
         pieces = [m.span()]
         if len(digits_of(m[0])) > 19:
