@@ -32,6 +32,7 @@ from aeroflux.operators.neighbours import (
     with_nearest,
     with_stats_and_nearest,
 )
+from aeroflux.operators.quantiles import add_summaries, daily_quantiles
 from aeroflux.operators.velocity import velocity_summary as summary
 from aeroflux.operators.velocity import with_velocity_stats
 from aeroflux.schemas import REPORT_FIELDS, REPORT_SCHEMA
@@ -293,6 +294,13 @@ SELECT planeId, CAST(stay AS BIGINT) AS stay, max(address) AS address, min(times
 FROM stays GROUP BY planeId, stay"""
 
 
+def velocity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and high velocities per plane and day, and of the whole fleet, from summaries of each minute."""
+    path = work_folder(spark, "summaries")
+    add_summaries(_valid(spark, root).select("planeId", "timestamp", "velocity"), path, "first")
+    return daily_quantiles(spark, path)
+
+
 def plane_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per plane: volume, first and last report, active seconds and speed."""
     return rep.plane_activity(_valid(spark, root))
