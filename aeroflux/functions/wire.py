@@ -38,8 +38,8 @@ def object_text(value: str = "value") -> Column:
     return F.when(F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}"), body)
 
 
-def decode_value(value: str, schema: T.StructType) -> Column:
-    """Decode a JSON object value into a struct of ``schema``; null when it is no object.
+def decode_value(value: str, schema: T.StructType | T.MapType) -> Column:
+    """Decode a JSON object value into a struct or map of ``schema``; null when it is no object.
 
     The text is read as the only element of a list, so anything after the object
     makes it unreadable.  Single quotes and non-finite numbers are not JSON.

@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroflux.functions.slots import coordinate_slot, geocode_request
-from aeroflux.functions.time import MINUTE_MS, SECOND_MS, bucket_start, event_time, time_bucket, utc_day
+from aeroflux.functions.time import (
+    HOUR_MS, MINUTE_MS, SECOND_MS, bucket_start, event_time, floor_div, time_bucket, utc_day,
+)
 from aeroflux.functions.wire import decode_value, encode_value
 from aeroflux.operators import reports as rep
 from aeroflux.operators.address_book import update_address_book
+from aeroflux.operators.archive import add_load, read_archive
 from aeroflux.operators.conform import conform_reports as conform
 from aeroflux.operators.conform import valid_reports
 from aeroflux.operators.corrections import correct_statistics, is_late, publish_statistics
+from aeroflux.operators.encounters import encounters
 from aeroflux.operators.itinerary import itineraries
 from aeroflux.operators.lookup import lookup_failures, slot_resolver_factory, with_country
 from aeroflux.operators.neighbours import (
@@ -433,6 +437,26 @@ SELECT plane_a, plane_b, min(d) AS min_distance, arg_min(bucket, (d, bucket)) AS
 FROM pb GROUP BY plane_a, plane_b"""
 
 
+def plane_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """When planes of the crowded feed came close to each other: start, end and smallest distance."""
+    valid = valid_reports(crowded_reports(spark, root)).select("planeId", "x", "y", "z", "timestamp")
+    return encounters(valid)
+
+
+PLANE_ENCOUNTERS_SQL = f"""WITH {VALID_REPORTS_SQL.replace("plane_reports", "crowded_reports")},
+met AS (SELECT a.planeId AS plane_a, b.planeId AS plane_b, a.bucket,
+               min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.z - b.z) * (a.z - b.z))) AS d
+        FROM valid a JOIN valid b ON a.bucket = b.bucket AND a.planeId < b.planeId AND abs(a.x - b.x) <= 0.05
+        GROUP BY ALL HAVING d <= 0.05),
+begun AS (SELECT *, coalesce(bucket - lag(bucket) OVER w > 3600, true) AS begins FROM met
+          WINDOW w AS (PARTITION BY plane_a, plane_b ORDER BY bucket)),
+runs AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (
+           PARTITION BY plane_a, plane_b ORDER BY bucket ROWS UNBOUNDED PRECEDING) AS run FROM begun)
+SELECT plane_a, plane_b, min(bucket) AS first_bucket, max(bucket) AS last_bucket, count(*) AS buckets,
+       min(d) AS min_distance
+FROM runs GROUP BY plane_a, plane_b, run"""
+
+
 def reports_without_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Per hour: reports, and those alone in their second with no other plane."""
     return rep.lonely_per_hour(lonely_flags(_valid(spark, root).select("planeId", "timestamp")))
@@ -508,3 +532,33 @@ SELECT DATE '1970-01-01' + CAST((timestamp - ((timestamp % 86400000) + 86400000)
                                 AS INTEGER) AS day,
        count(*) AS rows
 FROM valid GROUP BY ALL"""
+
+
+ARCHIVED = KEYS + REPORT_FIELDS + ["avgVelocity", "maxVelocity", "minVelocity", "nearestPlanes", "load", "revised"]
+LOAD_MS = 6 * HOUR_MS
+
+
+def incremental_archive(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The archive of reports with statistics and nearest planes after all loads, six hours of arrivals each.
+
+    Without ``path`` the archive is a new one in the work folder.
+    """
+    path = path or work_folder(spark, "archive")
+    valid = _valid(spark, root)
+    arrived = valid.select(F.unix_millis("ingest_ts").alias("arrived"))
+    # One number for each six hours in which reports arrived.
+    loads = sorted(row["load"] for row in arrived.select(floor_div("arrived", LOAD_MS).alias("load")).distinct().collect())
+    for load in loads:
+        start, end = (F.timestamp_millis(F.lit(i * LOAD_MS)) for i in (load, load + 1))
+        add_load(valid.filter((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end)), path, load, KEYS)
+    if not loads:
+        add_load(valid, path, 0, KEYS)
+    return read_archive(spark, path).select(*ARCHIVED)
+
+
+INCREMENTAL_ARCHIVE_SQL = f"""WITH {NEAREST_LISTS_SQL},
+loaded AS (SELECT *, epoch_us(ingest_ts) // 21600000000 AS load FROM nearest)
+SELECT kafka_partition, kafka_offset, planeId, x, y, z, timestamp, velocity,
+       avg(velocity) OVER w AS avgVelocity, max(velocity) OVER w AS maxVelocity, min(velocity) OVER w AS minVelocity,
+       nearestPlanes, load, max(load) OVER (PARTITION BY bucket) AS revised
+FROM loaded WINDOW w AS (PARTITION BY planeId, bucket)"""

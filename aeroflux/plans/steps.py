@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from aeroflux.functions.validity import all_present
 from aeroflux.functions.wire import encode_value, neighbours_to_wire
 from aeroflux.operators import reports as rep
+from aeroflux.operators.field_profile import field_profile
 from aeroflux.operators.lookup import slot_resolver_factory, with_address, with_country
 from aeroflux.operators.neighbours import with_nearest, with_stats_and_nearest
+from aeroflux.operators.repairs import replay_quarantine
 from aeroflux.operators.stage_checks import neighbour_list_violations as list_violations
 from aeroflux.operators.stage_checks import velocity_stats_consistency as consistency
 from aeroflux.operators.velocity import with_velocity_stats
@@ -253,3 +255,20 @@ def report_ingest(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "ingest")
     ingest_reports(report_messages(spark, root), f"{folder}/reports", f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/reports").select(*INGEST_COLUMNS)
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the raw records, then bring in those from quarantine that only write a number wrongly.
+
+    Returns the records that the replay added to the reports table.
+    """
+    folder = work_folder(spark, "replay")
+    reports, quarantine, released = (f"{folder}/{t}" for t in ("reports", "quarantine", "released"))
+    ingest_reports(report_messages(spark, root), reports, quarantine)
+    replay_quarantine(spark.read.parquet(quarantine), reports, released)
+    return spark.read.parquet(released).select(*INGEST_COLUMNS)
+
+
+def message_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic, field and kind of value: the raw position records that have it, and when they arrived."""
+    return field_profile(report_messages(spark, root))

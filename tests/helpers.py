@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["plane_reports", "report_messages", "stage_messages", "address_slots"]
+TABLES = ["plane_reports", "crowded_reports", "report_messages", "stage_messages", "address_slots"]
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

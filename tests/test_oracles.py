@@ -36,6 +36,8 @@ CASES = [
     (reports.reports_without_neighbours, reports.REPORTS_WITHOUT_NEIGHBOURS_SQL),
     (reports.enrich_reports, reports.ENRICH_REPORTS_SQL),
     (reports.enriched_archive_by_day, reports.ENRICHED_ARCHIVE_BY_DAY_SQL),
+    (reports.plane_encounters, reports.PLANE_ENCOUNTERS_SQL),
+    (reports.incremental_archive, reports.INCREMENTAL_ARCHIVE_SQL),
     (steps.partition_offset_ranges, steps.PARTITION_OFFSET_RANGES_SQL),
 ]
 
