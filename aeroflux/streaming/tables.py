@@ -3,6 +3,7 @@
 * ``latest_positions_stream`` keeps the latest position of each plane.
 * ``nearest_seconds_stream`` keeps the reports of open seconds, and searches each second once, whole.
 * ``tracked_address_stream`` keeps the queue positions that each batch of step three consumed.
+* ``lost_contact_stream`` keeps when each plane was last heard, and records every long silence.
 
 What a batch writes depends only on its records and on the tables as they were before it, and it
 replaces what an earlier attempt at the same batch wrote.  So stops, restarts and repeated
@@ -15,13 +16,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aeroflux.functions.time import SECOND_MS, time_bucket
+from aeroflux.operators.contact import SILENT_AFTER, heard_spans, is_sign_of_life, silences
 from aeroflux.operators.neighbours import with_nearest
 from aeroflux.plans.steps import address_step, decoded_once, encode_step_output
 from aeroflux.schemas import TOPIC_NEIGHBOURS, TOPIC_REPORTS, TOPIC_VELOCITIES
-from aeroflux.sources.messages import RECORD_KEYS, split_reports, split_velocity_records
+from aeroflux.sources.messages import RECORD_KEYS, decode_records, split_reports, split_velocity_records
+from aeroflux.sources.revisions import read_revisions, write_revision
 from aeroflux.sources.sinks import read_if_exists
 from aeroflux.sources.snapshots import newest_batch, read_snapshot, write_snapshot
 from aeroflux.sources.transport import Topics, read_topic, write_records
@@ -181,3 +185,58 @@ def consumed_until(spark: SparkSession, positions: str, before: int | None = Non
         return None
     earlier = F.lit(True) if before is None else F.col("batch") < before
     return recorded.filter(earlier).groupBy("partition").agg(F.max("until_offset").alias("reached"))
+
+
+# ---------------------------------------------------------------- lost contact
+
+SENT = T.StructType([T.StructField("planeId", T.LongType()), T.StructField("timestamp", T.LongType())])
+SILENCE = "planeId long, last_heard timestamp, heard_again timestamp"
+
+
+def lost_contact_stream(spark: SparkSession, topics: Topics, checkpoint: str, state: str, table: str,
+                        source_topic: str = TOPIC_REPORTS, silent_after: int = SILENT_AFTER, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Record each silence of more than ``silent_after`` seconds at ``table`` while it lasts.
+
+    The clock is the arrival of records, whatever they hold, and they are read in order of arrival.  Each
+    batch writes one revision: planes that fell silent, without ``heard_again``, are its alarms, and each is
+    raised once; silences that ended come with it.  ``recorded_silences`` reads the table.  ``state`` keeps
+    the last sign of life of each plane, and the clock as a row without a plane.
+    """
+    records = read_topic(spark, topics, source_topic, "earliest", max_files_per_trigger)
+    silent = silent_after * 1_000_000
+
+    def listen(batch: DataFrame, number: int) -> None:
+        arrived = batch.withColumn("heard", F.col("timestamp"))
+        sent = decode_records(arrived, SENT, ["heard"])
+        spans = heard_spans(sent.filter(F.col("planeId").isNotNull() & is_sign_of_life("timestamp", "heard")), silent_after)
+        stored = read_snapshot(spark, state, before=number)
+        if stored is None:
+            stored = spark.createDataFrame([], "planeId long, heard timestamp")
+        known = stored.filter(F.col("planeId").isNotNull())
+        clock = stored.filter(F.col("planeId").isNull()).select("heard")
+        # As microseconds, so that no time zone comes in between.
+        then = clock.agg(F.max(F.unix_micros("heard"))).first()[0]
+        now = clock.unionByName(arrived.select("heard")).agg(F.max(F.unix_micros("heard"))).first()[0]
+        if now is None:
+            return
+        found = silences(spans, known, silent_after).persist()
+        try:
+            last = found.filter(F.col("heard_again").isNull())
+            since = F.unix_micros("last_heard")
+            raised = F.lit(False) if then is None else F.col("is_known") & (since < then - silent)
+            fell_silent = last.filter((since < now - silent) & ~raised)
+            ended = found.filter(F.col("heard_again").isNotNull())
+            write_revision(fell_silent.unionByName(ended).drop("is_known"), table, number)
+            at = spark.range(1).select(F.lit(None).cast("long").alias("planeId"), F.timestamp_micros(F.lit(now)).alias("heard"))
+            write_snapshot(last.select("planeId", F.col("last_heard").alias("heard")).unionByName(at), state, number)
+        finally:
+            found.unpersist()
+
+    return _start(records, listen, checkpoint, trigger)
+
+
+def recorded_silences(spark: SparkSession, table: str) -> DataFrame:
+    """Each silence once: planeId, last_heard and heard_again, which is null while it lasts."""
+    rows = read_revisions(spark, table, ["planeId", "last_heard"])
+    return spark.createDataFrame([], SILENCE) if rows is None else rows.select("planeId", "last_heard", "heard_again")

@@ -6,6 +6,7 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeroflux.operators.lookup import SlotResolver
 from aeroflux.operators.neighbours import with_nearest
@@ -17,7 +18,9 @@ from aeroflux.streaming.tables import (
     close_open_seconds,
     consumed_positions,
     latest_positions_stream,
+    lost_contact_stream,
     nearest_seconds_stream,
+    recorded_silences,
     tracked_address_stream,
 )
 
@@ -60,6 +63,32 @@ def test_latest_positions_do_not_depend_on_arrival(spark, tmp_path):
             (3, "ahead_of_arrival"), (7, "missing_or_mistyped:velocity")]
 
 
+def test_a_silence_is_reported_once_while_it_lasts(spark, tmp_path):
+    def heard(offset, second, plane, late_ms=0, **fields):
+        return record(TOPIC_REPORTS, offset, second * 1000, plane, second * 1000 - late_ms, **fields)
+
+    rows = [heard(0, 0, 1), heard(1, 0, 2), heard(2, 10, 2), heard(3, 600, 3, x="?"), heard(4, 600, 3),
+            heard(5, 601, 3),  # plane 1 has been silent for more than 600 seconds
+            heard(6, 605, 1, late_ms=60_001), heard(7, 606, 1, late_ms=-1),  # late and future-dated: no signs of life
+            heard(8, 610, 2), heard(9, 700, 1), heard(10, 1200, 3, timestamp=None), heard(11, 1301, 3), heard(12, 5000, 4, 90_000)]
+    expected = [(1, 0, 700), (1, 700, None), (2, 610, None), (3, 601, 1301), (3, 1301, None)]
+
+    def seconds(found, *others):
+        at = [(F.unix_seconds(c) - T0 // 1000).alias(c) for c in ("last_heard", "heard_again")]
+        return sorted(map(tuple, found.select("planeId", *at, *others).collect()), key=str)
+
+    for name, batches in (("one", [rows]), ("single", [[r] for r in rows]),
+                          ("repeated", [rows[:6], rows[6:9], [*rows[:4], rows[9]], rows[9:12], [*rows[6:], rows[0]]])):
+        topics, table = Topics(folder=f"{tmp_path}/topics-{name}"), f"{tmp_path}/{name}"
+        run_on(spark, topics, TOPIC_REPORTS, batches, lambda: lost_contact_stream(
+            spark, topics, f"{table}/checkpoint", f"{table}/heard", f"{table}/silences", trigger=NOW))
+        assert seconds(recorded_silences(spark, f"{table}/silences")) == sorted(expected, key=str), name
+        alarms = seconds(spark.read.parquet(f"{table}/silences").filter("heard_again is null"), "revision")
+        assert len(alarms) == len({a[:2] for a in alarms})
+        if name == "single":
+            assert alarms == [(1, 0, None, 5), (1, 700, None, 11), (2, 610, None, 11), (3, 1301, None, 12)]
+
+
 def test_a_second_over_several_batches_is_searched_once(spark, tmp_path):
     stats = {"avgVelocity": 5.0, "maxVelocity": 5.0, "minVelocity": 5.0}
 
