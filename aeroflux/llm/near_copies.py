@@ -146,32 +146,65 @@ def _links_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
+def _rare_shingles(codes: np.ndarray, bounds: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, as many as it takes for two sets that are similar
+    enough to share one of them: codes and their sets, both in ascending order."""
+    sizes = np.diff(bounds)
+    sets = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((codes, np.bincount(codes)[codes], sets))
+    needed = sizes - -(-similarity * sizes // 100) + 1
+    rare = order[np.arange(len(codes)) - np.repeat(bounds[:-1], sizes) < np.repeat(needed, sizes)]
+    rare = rare[np.lexsort((sets[rare], codes[rare]))]
+    return codes[rare], sets[rare]
+
+
 def linked(hashes: np.ndarray, bounds: np.ndarray, side: np.ndarray, similarity: int) -> list[tuple[int, int]]:
     """Links that connect all sets whose similarity is high enough.
 
-    Pairs already connected through others are skipped.  If ``side`` holds both
-    0 and 1, only pairs across it are compared.
+    Only sets that share a rare shingle are compared, once, and only while they are not
+    connected through others.  If ``side`` holds both 0 and 1, only pairs across it count.
     """
     n, sizes = len(bounds) - 1, np.diff(bounds)
     _, codes = np.unique(hashes, return_inverse=True)
-    marked = np.zeros(codes.max() + 1, dtype=np.int64)
-    group, links = np.arange(n), []
+    marked, latest = np.zeros(codes.max() + 1, dtype=np.int64), np.zeros(n, dtype=np.int64)
+    group, members, links = np.arange(n), [[i] for i in range(n)], []
     across = side.any() and not side.all()
-    for i in range(n - 1):
-        open_to = group[i + 1:] != group[i]
-        open_to &= (100 * np.minimum(sizes[i], sizes[i + 1:]) >= similarity * np.maximum(sizes[i], sizes[i + 1:]))
-        if across:
-            open_to &= side[i + 1:] != side[i]
-        if not open_to.any():
+
+    rare, holders = _rare_shingles(codes, bounds, similarity)
+    ends = np.searchsorted(rare, rare, side="right")
+    shared = np.flatnonzero(np.arange(len(rare)) + 1 < ends)  # later sets hold the shingle too
+    shared = shared[np.argsort(holders[shared], kind="stable")]
+    turns = np.searchsorted(holders[shared], np.arange(n + 1)).tolist()
+    places, ends, connected = shared.tolist(), ends[shared].tolist(), set()
+    for one in range(n):
+        found = []
+        for place, end in zip(places[turns[one]:turns[one + 1]], ends[turns[one]:turns[one + 1]]):
+            if end not in connected:
+                later = holders[place + 1:end]
+                later = later[group[later] != group[one]]
+                found.append(later)
+                if not len(later):
+                    connected.add(end)
+        others = np.concatenate(found) if found else np.empty(0, np.int64)
+        latest[others] = np.arange(len(others))
+        others = others[latest[others] == np.arange(len(others))]  # each once
+        near = 100 * np.minimum(sizes[one], sizes[others]) >= similarity * np.maximum(sizes[one], sizes[others])
+        others = others[near & (side[others] != side[one])] if across else others[near]
+        if not len(others):
             continue
-        own = codes[bounds[i]:bounds[i + 1]]
+        own = codes[bounds[one]:bounds[one + 1]]
         marked[own] = 1
-        common = np.add.reduceat(marked[codes[bounds[i + 1]:]], bounds[i + 1:-1] - bounds[i + 1])
+        firsts = np.cumsum(sizes[others]) - sizes[others]
+        at = np.arange(sizes[others].sum()) + np.repeat(bounds[others] - firsts, sizes[others])
+        common = np.add.reduceat(marked[codes[at]], firsts)
         marked[own] = 0
-        for j in np.flatnonzero(open_to & (100 * common >= similarity * (sizes[i] + sizes[i + 1:] - common))) + i + 1:
-            if group[j] != group[i]:
-                group[group == group[j]] = group[i]
-                links.append((i, int(j)))
+        for other in others[100 * common >= similarity * (sizes[one] + sizes[others] - common)].tolist():
+            joined, kept = sorted((int(group[one]), int(group[other])), key=lambda g: len(members[g]))
+            if kept != joined:
+                group[members[joined]] = kept
+                members[kept] += members[joined]
+                members[joined] = []
+                links.append((one, other))
     return links
 
 
