@@ -6,9 +6,11 @@ words ending here that also occurs in some item.  Where that run reaches the
 window length, the words of the window are contaminated.  Items shorter than a
 window count where they occur whole.
 
-The training texts never move: the automaton is sent to the tasks.  Its size is
-bounded, because items are dealt into automata of at most ``AUTOMATON_WORDS``
-words; with more items than one holds, texts pass through several in turn.
+Items are dealt into automata of at most ``AUTOMATON_WORDS`` words (or one item),
+which tasks build and store.  The texts pass through one automaton at a time, so
+neither the driver nor a task ever holds more than one, however many items there
+are.  All passes but the last store only what they hit, and the last one joins it;
+with a single automaton the texts do not move at all.
 
 Null and empty texts have no words and no hits.  Items without words match
 nothing.  Repeated items each count under their own id; a null item id marks
@@ -17,6 +19,7 @@ words as hit but is not listed.  Repeated documents are judged one by one.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,13 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflux.llm.batches import bounded
+from aeroflux.llm.batches import bounded, stored, unused
 from aeroflux.llm.words import LETTERS_AND_DIGITS, hash_words
+from aeroflux.session import work_folder
 
 WINDOW = 10
 AUTOMATON_WORDS = 200_000
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 FILTER_BITS = 20
+WORD_BYTES = 6
+FOUND = "array<struct<first:int,end:int,items:array<string>>>"
 
 
 @dataclass
@@ -168,59 +174,123 @@ class ItemAutomaton:
                 yield at + first, at + end, items
 
 
-def item_automata(items: DataFrame, window: int = WINDOW, limit: int = AUTOMATON_WORDS) -> Iterator[ItemAutomaton]:
-    """Automata of at most ``limit`` words each (or one item) over ``item_id``, ``text``."""
-    group, size = [], 0
-    for row in items.select(F.col("item_id"), F.col("text").cast("string").alias("text")).toLocalIterator():
-        hashes = hash_words(pa.array([row.text], pa.string()), LETTERS_AND_DIGITS).hashes
-        if group and size + len(hashes) > limit:
-            yield ItemAutomaton.build(group, window)
-            group, size = [], 0
-        group.append((row.item_id, hashes))
-        size += len(hashes)
-    yield ItemAutomaton.build(group, window)
+def store_automata(items: DataFrame, window: int = WINDOW, limit: int = AUTOMATON_WORDS) -> DataFrame:
+    """A table of pickled automata of at most ``limit`` words each (or one item) over ``item_id``, ``text``."""
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ItemAutomaton.build(group, window))], pa.binary())],
+                                              ["automaton"])
 
-def _hits(texts: pa.Array, automata: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set]]:
-    """Word bounds per document, hit flag per word, hits and items per document."""
+        group, size = [], 0
+        for batch in bounded(batches, "text"):
+            words = hash_words(batch.column("text"), LETTERS_AND_DIGITS)
+            for item, start, end in zip(batch.column("item_id").to_pylist(), words.bounds[:-1], words.bounds[1:]):
+                if group and size + end - start > limit:
+                    yield made()
+                    group, size = [], 0
+                group.append((item, words.hashes[start:end]))
+                size += end - start
+        if group:
+            yield made()
+
+    texts = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.repartition(1 + size // (WORD_BYTES * limit), "item_id", "text")
+    return stored(dealt.mapInArrow(build, "automaton binary").withColumn("number", F.monotonically_increasing_id()), "automata")
+
+
+def _hits(texts: pa.Array, automaton: ItemAutomaton, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, list[set]]:
+    """Word bounds per document, hit flag per word and items per document, with the hits ``known`` before."""
     words = hash_words(texts, LETTERS_AND_DIGITS)
     rows = words.rows()
     hit = np.zeros(len(rows), dtype=bool)
-    items: dict[int, set] = {}
-    for automaton in automata:
-        for first, end, found in automaton.value.scan(words.hashes, rows):
-            hit[first:end] = True
-            items.setdefault(int(rows[first]), set()).update(found)
-    n_hit = np.bincount(rows[hit], minlength=len(words.counts))
-    return words.bounds, hit, n_hit, [items.get(i, set()) for i in range(len(words.counts))]
+    items: list[set] = [set() for _ in words.counts]
+    for first, end, found in automaton.scan(words.hashes, rows):
+        hit[first:end] = True
+        items[int(rows[first])].update(found)
+    for i in np.flatnonzero(known.is_valid()).tolist() if known is not None else ():
+        for span in known[i].as_py():
+            hit[words.bounds[i] + span["first"]:words.bounds[i] + span["end"]] = True
+            items[i].update(span["items"])
+    return words.bounds, hit, items
+
+
+def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
+    """First and one past last place of each run of hit words."""
+    edges = np.flatnonzero(np.diff(np.r_[False, hit, False].astype(np.int8))).tolist()
+    return list(zip(edges[::2], edges[1::2]))
 
 
-def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def _find(automaton):
+    """What one automaton hits: the runs of hit words of a document, the first of them with its items."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("items", pa.list_(pa.string()))]))
+        for batch in bounded(batches, "text"):
+            bounds, hit, items = _hits(batch.column("text"), automaton.value)
+            rows = np.flatnonzero(np.diff(np.r_[0, np.cumsum(hit)][bounds]))
+            found = [[{"first": a, "end": b, "items": [] if k else sorted(items[i], key=str)}
+                      for k, (a, b) in enumerate(_runs(hit[bounds[i]:bounds[i + 1]]))] for i in rows.tolist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), pa.array(found, kind)], ["key", "found"])
+
+    return find
+
+
+def _prepare(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int, limit: int, column: str):
+    """``docs`` with what all automata but the last hit, as ``column``; and the last one, broadcast."""
+    automata = store_automata(items, window, limit)
+    numbers = [r.number for r in automata.select("number").collect()]
+
+    def sent(number: int):
+        return spark.sparkContext.broadcast(pickle.loads(automata.where(F.col("number") == number).first().automaton))
+
+    if len(numbers) < 2:
+        last = sent(numbers[0]) if numbers else spark.sparkContext.broadcast(ItemAutomaton(window))
+        return docs.withColumn(column, F.lit(None).cast(FOUND)), last
+    key, hit_key = unused(docs, "_key"), unused(docs, "_hit_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col("doc_id"), F.col("text").cast("string")))
+    texts, folder = keyed.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text")), work_folder(spark, "hits")
+    for number in numbers[:-1]:
+        automaton = sent(number)
+        texts.mapInArrow(_find(automaton), f"key long, found {FOUND}").write.parquet(f"{folder}/automaton={number}")
+        automaton.destroy()
+    # Repeated documents have the same hits.
+    hits = spark.read.schema(f"key long, found {FOUND}").parquet(folder).groupBy(F.col("key").alias(hit_key)).agg(
+        F.flatten(F.collect_set("found")).alias(column))
+    return keyed.join(hits, keyed[key] == hits[hit_key], "left").drop(key, hit_key), sent(numbers[-1])
+
+
+def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = WINDOW,
+                  limit: int = AUTOMATON_WORDS) -> DataFrame:
     """For each document its number of words, of hit words, and the items it holds."""
-    automata = [spark.sparkContext.broadcast(a) for a in item_automata(items, window)]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    known, automaton = _prepare(spark, texts, items, window, limit, "found")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            bounds, _, n_hit, found = _hits(batch.column("text"), automata)
-            names = [sorted(str(i) for i in s if i is not None) for s in found]
+            bounds, hit, found = _hits(batch.column("text"), automaton.value, batch.column("found"))
+            names = [sorted(i for i in s if i is not None) for s in found]
+            n_hit = np.diff(np.r_[0, np.cumsum(hit)][bounds])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(n_hit, pa.int64()),
                 pa.array(names, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "item_ids"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(judge, "doc_id long, n_words long, n_hit long, item_ids array<string>"))
+    return known.mapInArrow(judge, "doc_id long, n_words long, n_hit long, item_ids array<string>")
 
 
 def remove_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = WINDOW,
-                         coverage: float = 0.5) -> DataFrame:
+                         coverage: float = 0.5, limit: int = AUTOMATON_WORDS) -> DataFrame:
     """Cut contaminated spans out of ``text``; documents of which more than
     ``coverage`` of the words are hit go.  All columns stay as they are otherwise."""
-    automata = [spark.sparkContext.broadcast(a) for a in item_automata(items, window)]
+    known, automaton = _prepare(spark, docs, items, window, limit, unused(docs, "_found"))
     place = docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            bounds, hit, n_hit, _ = _hits(batch.column(place), automata)
+        for whole in bounded(batches, "text"):
+            batch = whole.select(range(whole.num_columns - 1))
+            bounds, hit, _ = _hits(batch.column(place), automaton.value, whole.column(whole.num_columns - 1))
+            n_hit = np.diff(np.r_[0, np.cumsum(hit)][bounds])
             if n_hit.any():
                 texts = batch.column(place).to_pylist()
                 for i in np.flatnonzero(n_hit).tolist():
@@ -231,15 +301,14 @@ def remove_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame,
                 batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(keep)
             yield batch
 
-    return docs.mapInArrow(clean, docs.schema)
+    return known.mapInArrow(clean, docs.schema)
 
 
 def without_words(text: str, hit: np.ndarray) -> str:
     """``text`` without each run of hit words and what stands between them."""
     data, kept, at = text.encode(), [], 0
     spans = [m.span() for m in WORD.finditer(data)]
-    edges = np.flatnonzero(np.diff(np.r_[False, hit, False].astype(np.int8)))
-    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+    for first, end in _runs(hit):
         kept.append(data[at:spans[first][0]])
         at = spans[end - 1][1]
     return b"".join([*kept, data[at:]]).decode()

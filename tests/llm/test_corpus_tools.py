@@ -98,7 +98,8 @@ def test_lines_keep_the_first_occurrence(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3, 4]
 
 
-def test_contamination_matches_all_windows(spark, docs, rows):
+@pytest.mark.parametrize("limit", [decontaminate.AUTOMATON_WORDS, 10])  # one automaton, and one for each item
+def test_contamination_matches_all_windows(spark, docs, rows, limit):
     items = [(1, rows[40][1]), (2, "Two WORDS"), (3, None), (4, rows[0][1]), (4, rows[1][1]), (None, rows[2][1])]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: word.findall((t or "").lower())
@@ -117,9 +118,9 @@ def test_contamination_matches_all_windows(spark, docs, rows):
                     found |= windows[tuple(words[k:k + size])]
         want.append((r[0], len(words), len(hit), tuple(sorted(str(i) for i in found if i is not None))))
     table = spark.createDataFrame(items, "item_id long, text string")
-    got = decontaminate.contamination(spark, docs, table).collect()
+    got = decontaminate.contamination(spark, docs, table, limit=limit).collect()
     assert _bag((*r[:3], tuple(r[3])) for r in got) == _bag(want)
-    clean = decontaminate.remove_contamination(spark, docs, table, coverage=1.0)
+    clean = decontaminate.remove_contamination(spark, docs, table, coverage=1.0, limit=limit)
     assert decontaminate.contamination(spark, clean, table).agg(F.max("n_hit")).first()[0] == 0
 
 
