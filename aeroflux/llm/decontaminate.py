@@ -182,13 +182,15 @@ def store_automata(items: DataFrame, window: int = WINDOW, limit: int = AUTOMATO
             return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ItemAutomaton.build(group, window))], pa.binary())],
                                               ["automaton"])
 
-        group, size = [], 0
+        group, size, current = [], 0, None
         for batch in bounded(batches, "text"):
             words = hash_words(batch.column("text"), LETTERS_AND_DIGITS)
-            for item, start, end in zip(batch.column("item_id").to_pylist(), words.bounds[:-1], words.bounds[1:]):
-                if group and size + end - start > limit:
+            shares, ids = batch.column("share").to_pylist(), batch.column("item_id").to_pylist()
+            for share, item, start, end in zip(shares, ids, words.bounds[:-1], words.bounds[1:]):
+                if group and (share != current or size + end - start > limit):
                     yield made()
                     group, size = [], 0
+                current = share
                 group.append((item, words.hashes[start:end]))
                 size += end - start
         if group:
@@ -196,7 +198,9 @@ def store_automata(items: DataFrame, window: int = WINDOW, limit: int = AUTOMATO
 
     texts = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = texts.repartition(1 + size // (WORD_BYTES * limit), "item_id", "text")
+    # Shares, not partitions, decide how many automata there are: each costs a pass over the texts.
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(1 + size // (WORD_BYTES * limit)))
+    dealt = texts.withColumn("share", share).repartition("share").sortWithinPartitions("share")
     return stored(dealt.mapInArrow(build, "automaton binary").withColumn("number", F.monotonically_increasing_id()), "automata")
 
 
