@@ -1,4 +1,4 @@
-"""Nearest-neighbour search: hand cases, crowded buckets through the grid, and laws."""
+"""Nearest-neighbour search: hand cases, crowded buckets, laws, and how often rows move."""
 
 from __future__ import annotations
 
@@ -145,3 +145,11 @@ def test_synthetic_stream_produces_reports(spark, tmp_path):
         query.stop()
     rows = spark.read.parquet(str(tmp_path / "out"))
     assert set(rows.columns) == {"eventId", "planeId", "x", "y", "z", "timestamp", "velocity"}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_candidates_in_a_crowd_are_not_sorted_one_by_one(spark):
+    assert "row_number" not in _plan(with_nearest(_crowded(spark, 300), brute_limit=16))
