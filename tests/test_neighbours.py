@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from aeroflux.operators.neighbours import nearest_by_point, with_nearest
+from aeroflux.operators import neighbours
+from aeroflux.operators.neighbours import closest_approach, nearest_by_point, with_nearest
 from tests import brute
 
 SCHEMA = "eventId long, planeId long, x double, y double, z double, timestamp long"
@@ -97,6 +98,25 @@ def test_blocks_agree_with_python_on_whole_rows(spark):
     assert all(got[i] == want[i] for i in want)
 
 
+def test_the_closest_approach_is_the_same_in_cells(spark, monkeypatch):
+    df = _crowded(spark, 900)
+    want = {tuple(r) for r in closest_approach(df, brute_limit=10 ** 9).collect()}
+    monkeypatch.setattr(neighbours, "CELL_PLANES", 6)
+    got = [tuple(r) for r in closest_approach(df, brute_limit=32).collect()]
+    assert len(got) == len(want) and set(got) == want
+    rows = [r.asDict() for r in df.collect()]
+    near = {}
+    for a in rows:
+        for b in rows:
+            second = a["timestamp"] // 1000
+            if a["planeId"] < b["planeId"] and second == b["timestamp"] // 1000:
+                apart = sum((a[c] - b[c]) ** 2 for c in "xyz") ** 0.5
+                best = near.setdefault((a["planeId"], b["planeId"]), {})
+                best[second] = min(best.get(second, apart), apart)
+    assert {(a, b): (pytest.approx(min(d.values())), len(d)) for (a, b), d in near.items()} == {
+        (a, b): (d, n) for a, b, d, _, n in got}
+
+
 def test_laws_on_the_feed(spark, root):
     from aeroflux.plans import reports
 
@@ -153,3 +173,9 @@ def _plan(df):
 
 def test_candidates_in_a_crowd_are_not_sorted_one_by_one(spark):
     assert "row_number" not in _plan(with_nearest(_crowded(spark, 300), brute_limit=16))
+
+
+def test_pairs_of_points_stay_in_their_task(spark):
+    # One shuffle by bucket, one by pair of planes; no join makes a row of each pair.
+    plan = _plan(closest_approach(_crowded(spark, 300)))
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
