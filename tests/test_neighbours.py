@@ -179,3 +179,12 @@ def test_pairs_of_points_stay_in_their_task(spark):
     # One shuffle by bucket, one by pair of planes; no join makes a row of each pair.
     plan = _plan(closest_approach(_crowded(spark, 300)))
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+@pytest.mark.parametrize("job, shuffles", [
+    ("nearest_plane_ids", 1),
+])
+def test_reports_move_once_for_their_lists(spark, root, job, shuffles):
+    from aeroflux.plans import reports
+
+    assert _plan(getattr(reports, job)(spark, root)).count("Exchange hashpartitioning") == shuffles
