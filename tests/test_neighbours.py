@@ -186,6 +186,7 @@ def test_pairs_of_points_stay_in_their_task(spark):
     ("neighbour_pair_counts", 2),
     ("preview_rows", 1),
     ("approx_nearest_planes", 1),
+    ("enrich_reports", 1),
 ])
 def test_reports_move_once_for_their_lists(spark, root, job, shuffles):
     from aeroflux.plans import reports
