@@ -187,6 +187,7 @@ def test_pairs_of_points_stay_in_their_task(spark):
     ("preview_rows", 1),
     ("approx_nearest_planes", 1),
     ("enrich_reports", 1),
+    ("nearest_planes", 1),
 ])
 def test_reports_move_once_for_their_lists(spark, root, job, shuffles):
     from aeroflux.plans import reports
