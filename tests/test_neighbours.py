@@ -193,3 +193,12 @@ def test_reports_move_once_for_their_lists(spark, root, job, shuffles):
     from aeroflux.plans import reports
 
     assert _plan(getattr(reports, job)(spark, root)).count("Exchange hashpartitioning") == shuffles
+
+
+def test_reports_move_once_on_their_way_to_the_archive(spark, root, monkeypatch):
+    from aeroflux.plans import reports
+
+    stored, write = [], reports.overwrite_partitions
+    monkeypatch.setattr(reports, "overwrite_partitions", lambda df, *where: (stored.append(df), write(df, *where)))
+    assert reports.enriched_archive_by_day(spark, root).count() > 0
+    assert _plan(stored[0]).count("Exchange hashpartitioning") == 1
