@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aeroflux.operators import neighbours
+from aeroflux.operators.groups import BLOCK_PAIRS, equal_groups
 from aeroflux.operators.neighbours import closest_approach, nearest_by_point, with_nearest
 from tests import brute
 
@@ -167,6 +169,17 @@ def test_synthetic_stream_produces_reports(spark, tmp_path):
     assert set(rows.columns) == {"eventId", "planeId", "x", "y", "z", "timestamp", "velocity"}
 
 
+def test_pairs_come_in_blocks_of_bounded_size():
+    sizes = np.array([1, 700, 3, 3, 40, 3, 900])
+    keys = np.repeat(np.arange(len(sizes)), sizes)
+    seen = np.zeros(len(keys), int)
+    for own, group in equal_groups(keys):
+        assert own.size * group.shape[1] <= BLOCK_PAIRS
+        assert (keys[own] == keys[group[:, :1]]).all() and (sizes[keys[group[:, 0]]] == group.shape[1]).all()
+        seen[own] += 1
+    assert (seen == 1).all()
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -175,6 +188,15 @@ def test_candidates_in_a_crowd_are_not_sorted_one_by_one(spark):
     assert "row_number" not in _plan(with_nearest(_crowded(spark, 300), brute_limit=16))
 
 
+def test_busy_seconds_are_searched_in_memory(spark):
+    df = _crowded(spark, 1200, buckets=1)
+    found = with_nearest(df)
+    assert _plan(found).count("Exchange hashpartitioning") == 1
+    rows = [r.asDict() for r in df.collect()]
+    got = _lists(found)
+    assert [got[r["eventId"]] for r in rows] == brute.nearest(rows)
+
+
 def test_pairs_of_points_stay_in_their_task(spark):
     # One shuffle by bucket, one by pair of planes; no join makes a row of each pair.
     plan = _plan(closest_approach(_crowded(spark, 300)))
