@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from aeroflux.operators import archive
 from aeroflux.operators.archive import add_load, read_archive
 from aeroflux.operators.encounters import encounters
 from aeroflux.operators.neighbours import with_stats_and_nearest
@@ -89,3 +90,12 @@ def test_a_load_without_reports_changes_nothing(spark, tmp_path):
     add_load(spark.createDataFrame([(1, 7, 0.0, 0.0, 0.0, 5, 2.0)], REPORT), path, 1, ["offset"])
     add_load(spark.createDataFrame([], REPORT), path, 2, ["offset"])
     assert [(r["planeId"], r["revised"]) for r in read_archive(spark, path).collect()] == [(7, 1)]
+
+
+def test_enriched_reports_are_stored_without_moving_again(spark, tmp_path, monkeypatch):
+    stored, write = [], archive.write_revision
+    monkeypatch.setattr(archive, "write_revision", lambda rows, *where: (stored.append(rows), write(rows, *where)))
+    for load in range(2):
+        add_load(spark.createDataFrame([(load, 7 + load, 0.0, 0.0, 0.0, 5, 2.0)], REPORT), f"{tmp_path}/archive", load, ["offset"])
+        assert stored[load]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r["revised"] for r in read_archive(spark, f"{tmp_path}/archive").collect()] == [1, 1]
