@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aeroflux.operators import neighbours
 from aeroflux.operators.groups import BLOCK_PAIRS, equal_groups
-from aeroflux.operators.neighbours import closest_approach, nearest_by_point, with_nearest
+from aeroflux.operators.neighbours import closest_approach, nearest_by_point, pair_distances, with_nearest
 from tests import brute
 
 SCHEMA = "eventId long, planeId long, x double, y double, z double, timestamp long"
@@ -224,3 +224,17 @@ def test_reports_move_once_on_their_way_to_the_archive(spark, root, monkeypatch)
     monkeypatch.setattr(reports, "overwrite_partitions", lambda df, *where: (stored.append(df), write(df, *where)))
     assert reports.enriched_archive_by_day(spark, root).count() > 0
     assert _plan(stored[0]).count("Exchange hashpartitioning") == 1
+
+
+def test_pairs_of_a_crowded_second_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_CELLS", 16)
+    # 150 reports of 30 planes in one second, some of them copies, and a quiet second before 1970.
+    rows = [(i, i % 30, float(i % 7), float(i % 11), 0.0, T0 + i) for i in (*range(140), *range(10))] + [
+        (200, 1, 0.0, 0.0, 0.0, -1), (201, 2, 3.0, 4.0, 0.0, -1000)]
+    pairs = pair_distances(spark.createDataFrame(rows, SCHEMA), ["eventId"], cell_rows=10)
+    want = Counter((a[0], a[1], b[0], b[1], a[5] // 1000, float(np.sqrt((a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2)))
+                   for a in rows for b in rows if a[5] // 1000 == b[5] // 1000 and a[1] != b[1])
+    got = pairs.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(tuple(r[:6]) for r in got) == want
+    tasks = Counter(r.task for r in got)
+    assert len(tasks) > 4 and max(tasks.values()) < len(got) / 2
